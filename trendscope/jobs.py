@@ -13,10 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import enrich, quality, views
+from .operators import model as model_ops
 from .operators import momentum as mom
-from .operators import views
-from .operators import quality
+from .operators.model import RecordedModel
+from .plans import enrichment as enr
 from .sources import signals as sig
+from .sources import snapshot_files as snap
 from .reference_sql import has_reference_sql, reference_sql
 from .tables import read_table, table_path
 
@@ -184,3 +187,90 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_signal_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_signal_keys(_signals(spark, tables_dir))
+
+
+# --- raw snapshot files -------------------------------------------------------------
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snap.latest_files(read_table(spark, tables_dir, "snapshot_files"))
+
+
+def snapshot_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snap.snapshot_dates(_files(spark, tables_dir))
+
+
+def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snap.read_snapshots(_files(spark, tables_dir))
+
+
+def snapshot_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snap.snapshot_file_check(_files(spark, tables_dir))
+
+
+def conform_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.conform_raw(_files(spark, tables_dir))
+
+
+def raw_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.raw_rejects(_files(spark, tables_dir))
+
+
+def _prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.render_prompts(enrich.accepted_raw(enrich.conform_raw(_files(spark, tables_dir))))
+
+
+def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prompts(spark, tables_dir)
+
+
+def distinct_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.distinct_prompts(_prompts(spark, tables_dir))
+
+
+def _recorded_model(spark: SparkSession, tables_dir: str) -> RecordedModel:
+    return RecordedModel(read_table(spark, tables_dir, "model_responses"))
+
+
+def extract_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model output per accepted record, replayed from the recorded answers."""
+    return model_ops.extract_signals(_prompts(spark, tables_dir), _recorded_model(spark, tables_dir))
+
+
+def validate_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.validate_signals(read_table(spark, tables_dir, "model_responses"))
+
+
+def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.response_rejects(read_table(spark, tables_dir, "model_responses"))
+
+
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = _files(spark, tables_dir)
+    accepted = enrich.accepted_raw(enrich.conform_raw(files))
+    answers = model_ops.extract_signals(enrich.render_prompts(accepted), _recorded_model(spark, tables_dir))
+    return enrich.join_labels(accepted, enrich.validate_responses(answers))
+
+
+def fallback_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.fallback_tools(_labelled(spark, tables_dir))
+
+
+def assemble_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.assemble_signals(_labelled(spark, tables_dir))
+
+
+def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enr.pending_days(_files(spark, tables_dir), _signals(spark, tables_dir))
+
+
+def enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report a normal run would print, computed without writing anything."""
+    files = _files(spark, tables_dir)
+    days = enr.workable_days(files, _signals(spark, tables_dir))
+    plan = enr.plan_enrichment(files, days, _recorded_model(spark, tables_dir))
+    return plan.report()
+
+
+def rewritten_processed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rewritten_processed_days(_files(spark, tables_dir), _signals(spark, tables_dir))

@@ -28,3 +28,18 @@ def duplicate_signal_keys(signals: DataFrame) -> DataFrame:
         F.col("n_rows").cast("long").alias("n_rows"),
         (F.col("variants") == 1).alias("identical"),
     )
+
+
+def rewritten_processed_days(files: DataFrame, signals: DataFrame) -> DataFrame:
+    """Enriched days with dated files that were rewritten after landing.
+
+    A normal run ignores such rewrites (the day is already done); only a
+    forced run would pick them up. ``files`` is the current-version view with
+    a ``versions`` count per path.
+    """
+    rewritten = files.where(F.col("dated") & (F.col("versions") > 1))
+    per_day = rewritten.groupBy("scraped_date").agg(F.count(F.lit(1)).alias("rewritten_paths"))
+    done = signals.where(F.col("scraped_date").isNotNull()).select("scraped_date").distinct()
+    return per_day.join(done, "scraped_date", "left_semi").select(
+        "scraped_date", F.col("rewritten_paths").cast("long").alias("rewritten_paths")
+    )
