@@ -13,13 +13,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import enrich, quality, views
+from .operators import collect, enrich, quality, views
 from .operators import model as model_ops
 from .operators import momentum as mom
 from .operators.model import RecordedModel
 from .plans import enrichment as enr
+from .sources import captures as cap
 from .sources import signals as sig
+from .session import run_folder
 from .sources import snapshot_files as snap
+from .sources import snapshot_table as stable
 from .reference_sql import has_reference_sql, reference_sql
 from .tables import read_table, table_path
 
@@ -274,3 +277,118 @@ def enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rewritten_processed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rewritten_processed_days(_files(spark, tables_dir), _signals(spark, tables_dir))
+
+
+# --- captured responses --------------------------------------------------------------
+
+CAPTURE_START = dt.date(2026, 1, 14)
+CAPTURE_END = dt.date(2026, 1, 28)
+SNAPSHOT_LIMIT = 25
+BUILD_LIMIT = 100_000
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.latest_responses(read_table(spark, tables_dir, "captures"))
+
+
+def _cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.listing_cards(_responses(spark, tables_dir))
+
+
+def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.extract_listings(_cards(spark, tables_dir))
+
+
+def normalize_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.normalize_identity(_cards(spark, tables_dir))
+
+
+def normalize_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.count_texts(_cards(spark, tables_dir))
+
+
+def dropped_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.dropped_cards(_cards(spark, tables_dir))
+
+
+def extract_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.extract_search_results(_responses(spark, tables_dir))
+
+
+def decode_readmes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.decode_readmes(_responses(spark, tables_dir))
+
+
+def extract_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.extract_topics(_responses(spark, tables_dir))
+
+
+def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cap.fetch_failures(read_table(spark, tables_dir, "captures"))
+
+
+def choose_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    responses = _responses(spark, tables_dir)
+    listings = cap.extract_listings(cap.listing_cards(responses))
+    return collect.choose_source(listings, cap.extract_search_results(responses))
+
+
+def _entries(spark: SparkSession, tables_dir: str, checkpoint: bool = False) -> DataFrame:
+    responses = _responses(spark, tables_dir)
+    cards = cap.listing_cards(responses)
+    if checkpoint:
+        cards = cards.checkpoint(eager=True)
+    listings = cap.extract_listings(cards)
+    return collect.source_entries(cards, listings, cap.extract_search_results(responses))
+
+
+def limit_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = collect.limit_snapshot(_entries(spark, tables_dir), SNAPSHOT_LIMIT)
+    return kept.select("scraped_date", "position", "repo_name")
+
+
+def _detailed(spark: SparkSession, tables_dir: str, limit: int, checkpoint: bool = False) -> DataFrame:
+    responses = _responses(spark, tables_dir)
+    kept = collect.limit_snapshot(_entries(spark, tables_dir, checkpoint), limit)
+    return collect.attach_details(kept, cap.extract_topics(responses), cap.decode_readmes(responses))
+
+
+def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _detailed(spark, tables_dir, BUILD_LIMIT).select(
+        "scraped_date", "position", "repo_name", "topics", "readme_snippet"
+    )
+
+
+def recent_top_starred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    repos = read_table(spark, tables_dir, "repositories")
+    return collect.recent_top_starred(repos, CAPTURE_START, CAPTURE_END, SNAPSHOT_LIMIT)
+
+
+# --- written tables ----------------------------------------------------------------------
+# These jobs write below a fresh folder of the session's checkpoint root and
+# return what they read back.
+
+
+def write_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the accepted raw records as the day-partitioned snapshot table."""
+    accepted = enrich.accepted_raw(enrich.conform_raw(_files(spark, tables_dir)))
+    out = run_folder(spark, "snapshots")
+    stable.write_snapshot_table(stable.number_records(accepted), out)
+    return stable.read_snapshot_table(spark, out)
+
+
+def export_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export each stored snapshot day as one JSON array file."""
+    snapshots = write_snapshots(spark, tables_dir)
+    out = run_folder(spark, "snapshot-json")
+    stable.export_snapshot_json(snapshots, out)
+    return stable.read_snapshot_json(spark, out)
+
+
+def build_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured responses -> finished raw snapshots for every captured day."""
+    detailed = _detailed(spark, tables_dir, BUILD_LIMIT, checkpoint=True)
+    days = read_table(spark, tables_dir, "captures").select("scraped_date").distinct()
+    out = run_folder(spark, "built-snapshots")
+    stable.write_snapshot_table(collect.snapshot_rows(detailed), out, days)
+    return stable.read_snapshot_table(spark, out)
