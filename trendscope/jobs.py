@@ -17,6 +17,7 @@ from .operators import collect, enrich, quality, views
 from .operators import model as model_ops
 from .operators import momentum as mom
 from .operators.model import RecordedModel
+from .plans import dashboard as dash
 from .plans import enrichment as enr
 from .sources import captures as cap
 from .sources import signals as sig
@@ -392,3 +393,12 @@ def build_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "built-snapshots")
     stable.write_snapshot_table(collect.snapshot_rows(detailed), out, days)
     return stable.read_snapshot_table(spark, out)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every dashboard view for the report day; return the radar grid."""
+    out = run_folder(spark, "dashboard")
+    written = dash.refresh_dashboard(
+        spark, _signals(spark, tables_dir), out, REPORT_DAY, WINDOW, RISING_MIN_MOMENTUM, TOP_N
+    )
+    return written["radar_grid"]

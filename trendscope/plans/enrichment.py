@@ -158,17 +158,20 @@ def run_enrichment(
     signals_path: str,
     force: bool = False,
     only_date=None,
+    days: list | None = None,
 ) -> EnrichmentRun:
     """Enrich the pending days of ``snapshot_files`` into the table at ``signals_path``.
 
     ``model`` is a ``LiveModel`` or ``RecordedModel``; it is asked for answers
     only when at least one day is workable. Answers are staged once below the
     checkpoint folder, and the table is changed only by ``replace_days`` on the
-    processed days.
+    processed days. ``days`` optionally narrows the run to a list of days.
     """
     files = latest_files(snapshot_files)
     signals = sig.read_signals(spark, signals_path)
     pending = pending_days(files, signals, force, only_date)
+    if days is not None:
+        pending = pending.where(F.col("scraped_date").isin([_as_date(d) for d in days]))
     bad_days = quarantined_days(files)
     todo = [r["scraped_date"] for r in pending.join(bad_days, "scraped_date", "left_anti").collect()]
     held = [r["scraped_date"] for r in pending.join(bad_days, "scraped_date", "left_semi").collect()]
