@@ -9,4 +9,13 @@ Every operator is a ``DataFrame -> DataFrame`` function; only sinks and
 pipelines trigger Spark actions.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in Python workers (the listing parser and the model
+# caller) travel with each task by value, so executors need no installed copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
