@@ -39,6 +39,13 @@ REPLAY_END = REPORT_DAY
 REPLAY_WINDOW = 30
 OFFERED_WINDOWS = (7, 14, 30, 60, 90)
 
+# Collection settings: the days the repository lookups cover, the snapshot
+# size of a scheduled run, and a limit high enough to keep whole days.
+CAPTURE_START = dt.date(2026, 1, 14)
+CAPTURE_END = dt.date(2026, 1, 28)
+SNAPSHOT_LIMIT = 25
+BUILD_LIMIT = 100_000
+
 
 def report_params(name: str | None = None) -> dict:
     """The report settings of job ``name`` as parameters of its reference SQL."""
@@ -51,6 +58,9 @@ def report_params(name: str | None = None) -> dict:
         "start": REPLAY_START.isoformat(),
         "end": REPLAY_END.isoformat(),
         "windows": ", ".join(f"({w})" for w in OFFERED_WINDOWS),
+        "capture_start": CAPTURE_START.isoformat(),
+        "capture_end": CAPTURE_END.isoformat(),
+        "snapshot_limit": SNAPSHOT_LIMIT,
     }
     if name in ("momentum_by_day", "category_momentum_by_day"):
         params["window"] = REPLAY_WINDOW
@@ -282,10 +292,6 @@ def rewritten_processed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- captured responses --------------------------------------------------------------
 
-CAPTURE_START = dt.date(2026, 1, 14)
-CAPTURE_END = dt.date(2026, 1, 28)
-SNAPSHOT_LIMIT = 25
-BUILD_LIMIT = 100_000
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
