@@ -3,6 +3,8 @@
 ``schema_of_variant`` names a value's JSON type: NULL when the key is absent,
 ``VOID`` for an explicit ``null``, ``STRING``, ``BIGINT``/``INT``/...,
 ``DECIMAL(p,s)``, ``DOUBLE``, ``BOOLEAN``, ``ARRAY<...>`` or ``OBJECT<...>``.
+The ``is_*`` tests are false, never NULL, for an absent key, so a failed test
+can always drive a reject.
 That lets a record be checked the way a strict schema validator would, which
 ``from_json`` cannot do (it coerces types and cannot tell absent from null).
 """
@@ -25,8 +27,13 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def _is_kind(value: Column, prefix: str) -> Column:
+    """Whether the value's JSON type starts with ``prefix``; false when absent."""
+    return F.coalesce(kind(value).startswith(prefix), F.lit(False))
+
+
 def is_object(value: Column) -> Column:
-    return kind(value).startswith("OBJECT")
+    return _is_kind(value, "OBJECT")
 
 
 def is_absent(value: Column) -> Column:
@@ -34,22 +41,24 @@ def is_absent(value: Column) -> Column:
 
 
 def is_null(value: Column) -> Column:
-    return kind(value) == F.lit("VOID")
+    return kind(value).eqNullSafe(F.lit("VOID"))
 
 
 def is_string(value: Column) -> Column:
-    return kind(value) == F.lit("STRING")
+    return kind(value).eqNullSafe(F.lit("STRING"))
 
 
 def is_number(value: Column) -> Column:
     k = kind(value)
-    return k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | k.startswith("DECIMAL")
+    return F.coalesce(
+        k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | k.startswith("DECIMAL"), F.lit(False)
+    )
 
 
 def is_string_array(value: Column) -> Column:
     """A JSON array whose elements are all strings (an empty array qualifies)."""
     items = F.try_variant_get(value, "$", "array<variant>")
-    return kind(value).startswith("ARRAY") & F.forall(items, lambda x: kind(x) == F.lit("STRING"))
+    return _is_kind(value, "ARRAY") & F.coalesce(F.forall(items, lambda x: is_string(x)), F.lit(False))
 
 
 def string_array(value: Column) -> Column:
