@@ -63,7 +63,8 @@ def replace_days(new_rows: DataFrame, path: str, days) -> int:
     so a caller cannot rewrite a day by accident.
 
     Days with rows are written with dynamic partition overwrite (only the
-    partitions present in the data are replaced). A listed day without rows
+    partitions present in the data are replaced), rebalanced by day so that
+    adaptive execution splits a heavy day over several tasks and merges light ones. A listed day without rows
     gets its partition overwritten with an empty frame, which clears it.
     The caller must resolve ``new_rows`` before calling when it reads the same
     table (``replace_days`` stages it first for that reason).
@@ -80,7 +81,7 @@ def replace_days(new_rows: DataFrame, path: str, days) -> int:
     written_days = {r["scraped_date"] for r in staged.select("scraped_date").distinct().collect()}
     if written_days:
         (
-            staged.repartition("scraped_date")
+            staged.hint("rebalance", "scraped_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("scraped_date")
