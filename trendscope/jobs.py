@@ -340,11 +340,9 @@ def choose_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collect.choose_source(listings, cap.extract_search_results(responses))
 
 
-def _entries(spark: SparkSession, tables_dir: str, checkpoint: bool = False) -> DataFrame:
+def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = _responses(spark, tables_dir)
     cards = cap.listing_cards(responses)
-    if checkpoint:
-        cards = cards.checkpoint(eager=True)
     listings = cap.extract_listings(cards)
     return collect.source_entries(cards, listings, cap.extract_search_results(responses))
 
@@ -354,9 +352,9 @@ def limit_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("scraped_date", "position", "repo_name")
 
 
-def _detailed(spark: SparkSession, tables_dir: str, limit: int, checkpoint: bool = False) -> DataFrame:
+def _detailed(spark: SparkSession, tables_dir: str, limit: int) -> DataFrame:
     responses = _responses(spark, tables_dir)
-    kept = collect.limit_snapshot(_entries(spark, tables_dir, checkpoint), limit)
+    kept = collect.limit_snapshot(_entries(spark, tables_dir), limit)
     return collect.attach_details(kept, cap.extract_topics(responses), cap.decode_readmes(responses))
 
 
@@ -394,7 +392,7 @@ def export_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured responses -> finished raw snapshots for every captured day."""
-    detailed = _detailed(spark, tables_dir, BUILD_LIMIT, checkpoint=True)
+    detailed = _detailed(spark, tables_dir, BUILD_LIMIT)
     days = read_table(spark, tables_dir, "captures").select("scraped_date").distinct()
     out = run_folder(spark, "built-snapshots")
     stable.write_snapshot_table(collect.snapshot_rows(detailed), out, days)

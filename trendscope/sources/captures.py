@@ -15,6 +15,7 @@ from ..functions import json_fields as J
 from ..functions.counts import parse_display_count
 from ..functions.text import absolute_url, decode_base64_text, strip_all_whitespace
 from ..schemas import README_SNIPPET_CHARS, SITE_ROOT
+from ..session import stage
 from .listing_html import CARD_SCHEMA, cards_from_pages
 
 RESPONSE_KEY = ["scraped_date", "kind", "page", "repo_name"]
@@ -42,6 +43,8 @@ def block_positions(rows: DataFrame, day: str, block: str, inner: str, out: str
     Rows are counted per (day, block) and a running total over the blocks of a
     day gives each block's offset. The window runs over the small per-block
     count table, never over the rows, so a heavy day is not gathered in one task.
+    ``rows`` is read twice (counts and order), so costly input should be staged
+    first (``listing_cards`` does this for the parsed pages).
     """
     counts = rows.groupBy(day, block).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -65,14 +68,26 @@ def block_positions(rows: DataFrame, day: str, block: str, inner: str, out: str
 # --- listing pages ------------------------------------------------------------------------
 
 
-def listing_cards(responses: DataFrame) -> DataFrame:
+def parse_listing_pages(responses: DataFrame) -> DataFrame:
+    """Every card of every successful listing page, in page order (no positions)."""
+    pages = succeeded(responses, "listing").select("scraped_date", "page", "capture_id", "body")
+    return pages.mapInPandas(cards_from_pages, CARD_SCHEMA)
+
+
+def listing_cards(responses: DataFrame, staged: bool = True) -> DataFrame:
     """Every card of every successful listing page, with its page-level position.
 
+    The positions read the parsed cards twice (per-page counts and order within
+    a page). With ``staged`` the cards are first checkpointed to the session's
+    checkpoint folder (a shared folder on a cluster), so each page is parsed
+    once and the lineage back to the HTML is cut (see ``session.stage``).
+
     Columns: scraped_date, page, capture_id, card, position, has_link, raw_name,
     href, description, language, stars_today_text, stars_total_text.
     """
-    pages = succeeded(responses, "listing").select("scraped_date", "page", "capture_id", "body")
-    cards = pages.mapInPandas(cards_from_pages, CARD_SCHEMA)
+    cards = parse_listing_pages(responses)
+    if staged:
+        cards = stage(cards)
     return block_positions(cards, "scraped_date", "page", "card")
 
 

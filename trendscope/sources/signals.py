@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..schemas import SIGNAL_COLUMNS, SIGNAL_SCHEMA
+from ..session import has_checkpoint_folder
 
 
 def empty_signals(spark: SparkSession) -> DataFrame:
@@ -96,6 +97,8 @@ def replace_days(new_rows: DataFrame, path: str, days) -> int:
 
 def _stage(df: DataFrame) -> DataFrame:
     """Cut lineage to the table being replaced by checkpointing to the shared folder."""
+    if not has_checkpoint_folder(df.sparkSession):
+        raise RuntimeError("replace_days needs a checkpoint folder: set spark.checkpoint.dir")
     return df.checkpoint(eager=True)
 
 
