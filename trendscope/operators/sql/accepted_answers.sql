@@ -11,7 +11,7 @@ WITH latest AS (
 ),
 docs AS (
     SELECT scraped_date, repo_name, error,
-           CASE WHEN json_valid(response) AND json_type(response) = 'OBJECT' THEN response END AS doc
+           CASE WHEN json_type(CASE WHEN json_valid(response) THEN response END) = 'OBJECT' THEN response END AS doc
     FROM latest
 ),
 fields AS (

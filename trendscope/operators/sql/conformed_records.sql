@@ -2,9 +2,9 @@
 -- passes the raw schema, and whether it was rejected. Reject wording is free, so only
 -- the flag is stated.
 WITH files AS (
-    SELECT path, scraped_date, body
+    SELECT path, scraped_date, CASE WHEN json_valid(body) THEN body END AS body
     FROM ({latest_snapshot_files})
-    WHERE scraped_date IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+    WHERE scraped_date IS NOT NULL AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY'
 ),
 records AS (
     SELECT path, scraped_date,
