@@ -49,17 +49,22 @@ def pending_days(files: DataFrame, signals: DataFrame, force: bool = False, only
     return raw.select("scraped_date", F.col("n_files").cast("long").alias("n_files"))
 
 
-def quarantined_days(files: DataFrame) -> DataFrame:
-    """Days with at least one corrupt dated file."""
-    parsed = parse_files(files.where(F.col("dated")))
+def quarantined_days(files: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Days with at least one corrupt dated file, among ``days`` when given.
+
+    Narrowing to ``days`` first means only those days' bodies are read and parsed.
+    """
+    dated = files.where(F.col("dated"))
+    if days is not None:
+        dated = dated.join(days.select("scraped_date"), "scraped_date", "left_semi")
+    parsed = parse_files(dated)
     return parsed.where(F.col("status") == STATUS_CORRUPT).select("scraped_date").distinct()
 
 
 def workable_days(files: DataFrame, signals: DataFrame, force: bool = False, only_date=None) -> DataFrame:
     """Pending days without a corrupt file: the days a run processes."""
-    return pending_days(files, signals, force, only_date).join(
-        quarantined_days(files), "scraped_date", "left_anti"
-    )
+    pending = pending_days(files, signals, force, only_date)
+    return pending.join(quarantined_days(files, pending), "scraped_date", "left_anti")
 
 
 @dataclass
@@ -151,6 +156,15 @@ class EnrichmentRun:
     notes: list[str] = field(default_factory=list)
 
 
+def _corrupt_files(files: DataFrame, days: DataFrame | None) -> DataFrame:
+    """Corrupt current files of ``days`` (all dated days when None; then lazily)."""
+    dated = files.where(F.col("dated"))
+    if days is not None:
+        dated = dated.join(days, "scraped_date", "left_semi")
+    parsed = parse_files(dated)
+    return parsed.where(F.col("status") == STATUS_CORRUPT).select("path", "scraped_date", "dated", "versions")
+
+
 def run_enrichment(
     spark: SparkSession,
     snapshot_files: DataFrame,
@@ -172,13 +186,15 @@ def run_enrichment(
     pending = pending_days(files, signals, force, only_date)
     if days is not None:
         pending = pending.where(F.col("scraped_date").isin([_as_date(d) for d in days]))
-    bad_days = quarantined_days(files)
-    todo = [r["scraped_date"] for r in pending.join(bad_days, "scraped_date", "left_anti").collect()]
-    held = [r["scraped_date"] for r in pending.join(bad_days, "scraped_date", "left_semi").collect()]
-    parsed = parse_files(files)
-    corrupt = parsed.where(F.col("status") == STATUS_CORRUPT).select("path", "scraped_date", "dated", "versions")
+    pending_list = sorted(r["scraped_date"] for r in pending.collect())
+    if not pending_list:
+        return EnrichmentRun([], [], False, signals, corrupt_files=_corrupt_files(files, None))
+    pending = spark.createDataFrame([(d,) for d in pending_list], "scraped_date date")
+    held = sorted(r["scraped_date"] for r in quarantined_days(files, pending).collect())
+    todo = [d for d in pending_list if d not in set(held)]
+    corrupt = _corrupt_files(files, pending)
     if not todo:
-        return EnrichmentRun(sorted(todo), sorted(held), False, signals, corrupt_files=corrupt)
+        return EnrichmentRun([], held, False, signals, corrupt_files=corrupt)
 
     stage = run_folder(spark, "enrichment")
     days = spark.createDataFrame([(d,) for d in sorted(todo)], "scraped_date date")

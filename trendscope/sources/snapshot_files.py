@@ -20,19 +20,18 @@ STATUS_EMPTY = "empty"
 STATUS_CORRUPT = "corrupt"
 
 
-def latest_files(snapshot_files: DataFrame) -> DataFrame:
-    """The current version of every ``.json`` path, with its day and version count.
+def latest_versions(snapshot_files: DataFrame) -> DataFrame:
+    """The current version of every ``.json`` path, without its body.
 
     The current version is the one with the greatest ``modified_at`` (ties:
-    greatest ``file_id``). It is picked with ``max_by`` in a partial
-    aggregation, so a path rewritten many times never gathers in one task.
-    Columns: path, file_id, modified_at, body, versions, scraped_date, dated.
+    greatest ``file_id``), picked with ``max_by`` in a partial aggregation over
+    the small columns only, so a path rewritten many times never gathers in one
+    task and no body is moved. Columns: path, file_id, modified_at, versions,
+    scraped_date, dated.
     """
-    files = snapshot_files.where(is_json_path(F.col("path")))
+    files = snapshot_files.where(is_json_path(F.col("path"))).select("path", "file_id", "modified_at")
     latest = files.groupBy("path").agg(
-        F.max_by(
-            F.struct("file_id", "modified_at", "body"), F.struct("modified_at", "file_id")
-        ).alias("f"),
+        F.max_by(F.struct("file_id", "modified_at"), F.struct("modified_at", "file_id")).alias("f"),
         F.count(F.lit(1)).alias("versions"),
     )
     day = day_from_path(F.col("path"))
@@ -40,13 +39,27 @@ def latest_files(snapshot_files: DataFrame) -> DataFrame:
         "path",
         "f.file_id",
         "f.modified_at",
-        "f.body",
         F.col("versions").cast("long").alias("versions"),
         day.alias("scraped_date"),
         day.isNotNull().alias("dated"),
     )
 
 
+def latest_files(snapshot_files: DataFrame) -> DataFrame:
+    """The current version of every ``.json`` path, with its body, day and version count.
+
+    Versions are chosen on the small columns (``latest_versions``) and bodies are
+    joined back by ``file_id``, so steps that never read a body (finding pending
+    days, dating files) scan and shuffle no bodies at all, and steps that narrow
+    the files first (to pending days) fetch only those bodies.
+    Columns: path, file_id, modified_at, body, versions, scraped_date, dated.
+    """
+    bodies = snapshot_files.select("file_id", "path", "body")
+    return latest_versions(snapshot_files).join(bodies, ["file_id", "path"]).select(
+        "path", "file_id", "modified_at", "body", "versions", "scraped_date", "dated"
+    )
+
+
 def first_versions(snapshot_files: DataFrame) -> DataFrame:
     """The first landed version of every ``.json`` path (what a file stream sees)."""
     files = snapshot_files.where(is_json_path(F.col("path")))
