@@ -12,9 +12,10 @@ Two consumers are provided:
   through the file sink, whose commit log makes the output exactly once;
 * ``enrich_stream`` runs the incremental enrichment for the days each
   micro-batch touches (``foreachBatch``): the batch's files are staged under
-  their batch id (idempotent on retry), and every pending, uncorrupted day is
-  enriched whole from all files staged for it so far, then replaced in the
-  signal table. Days already stored are skipped, as in the batch cycle.
+  their batch id and day (idempotent on retry), and every pending, uncorrupted
+  day is enriched whole from all files staged for it so far (a partition-pruned
+  read of just the touched days), then replaced in the signal table. Days
+  already stored are skipped, as in the batch cycle.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from ..plans.enrichment import run_enrichment
 from ..sources.snapshot_files import read_snapshots
 
 FILE_COLUMNS = ["file_id", "path", "modified_at", "body"]
+STAGED_SCHEMA = "file_id bigint, path string, modified_at timestamp, body string, batch int, scraped_date date"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,13 +93,21 @@ def enrich_stream(
     """The process-what-is-new cycle as a restartable stream (``availableNow``)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging_dir}/files/batch={batch_id}")
-        staged = spark.read.parquet(f"{staging_dir}/files").select(*FILE_COLUMNS)
-        touched = [
-            r["scraped_date"]
-            for r in _as_files(batch).where(F.col("dated")).select("scraped_date").distinct().collect()
-        ]
+        files = _as_files(batch)
+        (
+            files.select(*FILE_COLUMNS, "scraped_date")
+            .write.mode("overwrite")
+            .partitionBy("scraped_date")
+            .parquet(f"{staging_dir}/files/batch={batch_id}")
+        )
+        touched = [r["scraped_date"] for r in files.where(F.col("dated")).select("scraped_date").distinct().collect()]
         if touched:
+            staged = (
+                spark.read.schema(STAGED_SCHEMA)
+                .parquet(f"{staging_dir}/files")
+                .where(F.col("scraped_date").isin(touched))
+                .select(*FILE_COLUMNS)
+            )
             run_enrichment(spark, staged, model, signals_path, days=touched)
 
     query = (
