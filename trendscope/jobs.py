@@ -142,6 +142,10 @@ def category_momentum_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tool_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mom.tool_first_seen(_signals(spark, tables_dir))
+
+
 def momentum_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mom.momentum_by_window(_signals(spark, tables_dir), REPORT_DAY, OFFERED_WINDOWS)
 
@@ -255,6 +259,10 @@ def validate_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.validate_signals(read_table(spark, tables_dir, "model_responses"))
 
 
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.reject_reasons(read_table(spark, tables_dir, "model_responses"))
+
+
 def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.response_rejects(read_table(spark, tables_dir, "model_responses"))
 

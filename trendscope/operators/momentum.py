@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scores import half_even_mean_of_cents, momentum_score, to_cents
@@ -298,3 +298,29 @@ def momentum_by_window(signals: DataFrame, as_of, windows=(7, 14, 30, 60, 90)) -
     fanned = daily.withColumn("window", F.explode(covering))
     parts = _weighted_mentions(fanned, F.lit(as_of), ["window"])
     return _finish(parts, ["window"])
+
+
+def tool_first_seen(signals: DataFrame, first_days: int = 7) -> DataFrame:
+    """When each tool was first mentioned, and its mentions in its first days.
+
+    Per tool (across categories): ``first_seen`` = the earliest day with a
+    mention, ``first_week_mentions`` = mentions dated within ``first_days``
+    days from it (that day included), and ``mentions`` in total. Mentions are
+    first counted per (tool, day) with partial aggregation, so the per-tool
+    window sees at most one row per day, however hot the tool.
+    """
+    daily = (
+        tool_mentions(signals.where(F.col("scraped_date").isNotNull()))
+        .groupBy("tool", "scraped_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    first = F.min("scraped_date").over(Window.partitionBy("tool"))
+    early = F.col("scraped_date") < F.date_add(F.col("first_seen"), int(first_days))
+    return (
+        daily.withColumn("first_seen", first)
+        .groupBy("tool", "first_seen")
+        .agg(
+            F.sum(F.when(early, F.col("n")).otherwise(0)).cast("long").alias("first_week_mentions"),
+            F.sum("n").cast("long").alias("mentions"),
+        )
+    )
