@@ -1,5 +1,5 @@
-"""Record conformance, answer validation and tool fallback: DuckDB checks over the
-test tables, plus hand-written cases (all inputs below are made up for the test)."""
+"""Record conformance, answer validation, prompts and tool fallback: DuckDB SQL over
+the test tables, plus hand-written cases (all inputs below are made up for the test)."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from trendscope import jobs
 from trendscope.operators import enrich
-from trendscope.reference_sql import reference_sql
 from trendscope.sources import snapshot_files as snap
 
 from .oracle import assert_same, duck
@@ -19,24 +18,11 @@ from .oracle import assert_same, duck
 DAY = dt.date(2026, 1, 2)
 
 
-def _flagged(df, reason_column):
-    """Replace a free-worded reason column by whether it is set."""
-    keep = [c for c in df.columns if c != reason_column]
-    return df.select(*keep, F.col(reason_column).isNotNull().alias("rejected"))
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_validate_signals_matches_sql(spark, request, folder):
-    tables_dir = request.getfixturevalue(folder)
-    got = _flagged(jobs.validate_signals(spark, tables_dir), "reason")
-    assert_same(got, duck(tables_dir), reference_sql("accepted_answers"))
-
-
+@pytest.mark.parametrize("name", ["validate_signals", "conform_raw", "distinct_prompts"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_conform_raw_matches_sql(spark, request, folder):
+def test_matches_reference_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
-    got = _flagged(jobs.conform_raw(spark, tables_dir), "error")
-    assert_same(got, duck(tables_dir), reference_sql("conformed_records"))
+    assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), jobs.reference_query(name))
 
 
 def test_rejects_are_the_rejected_rows(spark, odd):

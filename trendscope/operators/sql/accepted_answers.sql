@@ -1,57 +1,3 @@
--- The answer of each (day, repo) with its five labels when it passes the signal
--- schema, and whether it was rejected. Reject wording is free, so only the flag is stated.
-WITH latest AS (
-    SELECT scraped_date, repo_name, response, error
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY scraped_date, repo_name
-                                     ORDER BY called_at DESC, response_id DESC) AS attempt_rank
-        FROM model_responses
-    )
-    WHERE attempt_rank = 1
-),
-docs AS (
-    SELECT scraped_date, repo_name, error,
-           CASE WHEN json_type(CASE WHEN json_valid(response) THEN response END) = 'OBJECT' THEN response END AS doc
-    FROM latest
-),
-fields AS (
-    SELECT scraped_date, repo_name, error, doc,
-           json_type(doc, '$.category') AS category_type, json_extract_string(doc, '$.category') AS category,
-           json_type(doc, '$.maturity') AS maturity_type, json_extract_string(doc, '$.maturity') AS maturity,
-           json_type(doc, '$.confidence') AS confidence_type,
-           json_extract_string(doc, '$.confidence') AS confidence_text,
-           json_type(doc, '$.use_case') AS use_case_type, json_extract_string(doc, '$.use_case') AS use_case,
-           json_type(doc, '$.tools') AS tools_type
-    FROM docs
-),
-valued AS (
-    SELECT *,
-           CASE WHEN confidence_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(confidence_text AS DOUBLE)
-                WHEN confidence_type = 'VARCHAR' THEN TRY_CAST(trim(confidence_text) AS DOUBLE) END AS confidence,
-           CASE WHEN tools_type IS NULL THEN CAST([] AS VARCHAR[])
-                WHEN tools_type = 'ARRAY'
-                     AND len(list_filter(json_type(CASE WHEN tools_type = 'ARRAY' THEN doc END, '$.tools[*]'),
-                                         lambda t: t <> 'VARCHAR')) = 0
-                THEN json_extract_string(CASE WHEN tools_type = 'ARRAY' THEN doc END, '$.tools[*]') END AS tools
-    FROM fields
-),
-checked AS (
-    SELECT *,
-           coalesce(error IS NULL AND doc IS NOT NULL
-                    AND category_type = 'VARCHAR'
-                    AND category IN ('AI/ML', 'Data', 'DevOps', 'Web', 'Security', 'Mobile', 'Other')
-                    AND maturity_type = 'VARCHAR'
-                    AND maturity IN ('emerging', 'growing', 'mainstream', 'declining')
-                    AND confidence BETWEEN 0 AND 1
-                    AND use_case_type = 'VARCHAR'
-                    AND tools IS NOT NULL, false) AS accepted
-    FROM valued
-)
-SELECT scraped_date, repo_name,
-       CASE WHEN accepted THEN tools END AS tools,
-       CASE WHEN accepted THEN category END AS category,
-       CASE WHEN accepted THEN maturity END AS maturity,
-       CASE WHEN accepted THEN confidence END AS confidence,
-       CASE WHEN accepted THEN use_case END AS use_case,
-       NOT accepted AS rejected
-FROM checked
+-- The answer checks with the reason reduced to a rejected flag.
+SELECT scraped_date, repo_name, tools, category, maturity, confidence, use_case, reason IS NOT NULL AS rejected
+FROM ({answer_checks})

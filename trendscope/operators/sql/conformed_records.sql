@@ -1,6 +1,5 @@
 -- Every record of a dated, non-empty snapshot file with its conformed fields when it
--- passes the raw schema, and whether it was rejected. Reject wording is free, so only
--- the flag is stated.
+-- passes the raw schema, else the first failing check; plus a rejected flag.
 WITH files AS (
     SELECT path, scraped_date, CASE WHEN json_valid(body) THEN body END AS body
     FROM ({latest_snapshot_files})
@@ -48,25 +47,28 @@ valued AS (
 ),
 checked AS (
     SELECT *,
-           coalesce(is_object
-                    AND name_t = 'VARCHAR'
-                    AND (desc_t IS NULL OR desc_t IN ('NULL', 'VARCHAR'))
-                    AND (lang_t IS NULL OR lang_t IN ('NULL', 'VARCHAR'))
-                    AND (url_t IS NULL OR url_t IN ('NULL', 'VARCHAR'))
-                    AND stars_today IS NOT NULL
-                    AND (total_t IS NULL OR total_t = 'NULL' OR stars_total IS NOT NULL)
-                    AND topics IS NOT NULL
-                    AND (readme_t IS NULL OR readme_t = 'VARCHAR'), false) AS accepted
+           CASE WHEN NOT is_object THEN 'record is not an object'
+                WHEN name_t IS DISTINCT FROM 'VARCHAR' THEN 'repo_name must be a string'
+                WHEN desc_t IS NOT NULL AND desc_t NOT IN ('NULL', 'VARCHAR') THEN 'description must be a string or null'
+                WHEN lang_t IS NOT NULL AND lang_t NOT IN ('NULL', 'VARCHAR') THEN 'language must be a string or null'
+                WHEN stars_today IS NULL THEN 'stars_today must be an integer'
+                WHEN total_t IS NOT NULL AND total_t <> 'NULL' AND stars_total IS NULL
+                    THEN 'stars_total must be an integer or null'
+                WHEN topics IS NULL THEN 'topics must be a list of strings'
+                WHEN url_t IS NOT NULL AND url_t NOT IN ('NULL', 'VARCHAR') THEN 'url must be a string or null'
+                WHEN readme_t IS NOT NULL AND readme_t <> 'VARCHAR' THEN 'readme_snippet must be a string'
+           END AS error
     FROM valued
 )
 SELECT scraped_date, path, CAST(position AS INTEGER) AS position,
-       CASE WHEN accepted THEN json_extract_string(doc, '$.repo_name') END AS repo_name,
-       CASE WHEN accepted THEN json_extract_string(doc, '$.description') END AS description,
-       CASE WHEN accepted THEN json_extract_string(doc, '$.language') END AS language,
-       CASE WHEN accepted THEN stars_today END AS stars_today,
-       CASE WHEN accepted THEN stars_total END AS stars_total,
-       CASE WHEN accepted THEN topics END AS topics,
-       CASE WHEN accepted THEN json_extract_string(doc, '$.url') END AS url,
-       CASE WHEN accepted THEN coalesce(json_extract_string(doc, '$.readme_snippet'), '') END AS readme_snippet,
-       NOT accepted AS rejected
+       CASE WHEN error IS NULL THEN json_extract_string(doc, '$.repo_name') END AS repo_name,
+       CASE WHEN error IS NULL THEN json_extract_string(doc, '$.description') END AS description,
+       CASE WHEN error IS NULL THEN json_extract_string(doc, '$.language') END AS language,
+       CASE WHEN error IS NULL THEN stars_today END AS stars_today,
+       CASE WHEN error IS NULL THEN stars_total END AS stars_total,
+       CASE WHEN error IS NULL THEN topics END AS topics,
+       CASE WHEN error IS NULL THEN json_extract_string(doc, '$.url') END AS url,
+       CASE WHEN error IS NULL THEN coalesce(json_extract_string(doc, '$.readme_snippet'), '') END AS readme_snippet,
+       error,
+       error IS NOT NULL AS rejected
 FROM checked

@@ -1,55 +1,7 @@
--- Rejected answers per day and first failing check.
-WITH latest AS (
-    SELECT scraped_date, repo_name, response, error
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY scraped_date, repo_name
-                                     ORDER BY called_at DESC, response_id DESC) AS attempt_rank
-        FROM model_responses
-    )
-    WHERE attempt_rank = 1
-),
-docs AS (
-    SELECT *, CASE WHEN json_valid(response) THEN response END AS doc FROM latest
-),
-fields AS (
-    SELECT *,
-           json_type(doc) AS doc_type,
-           json_type(doc, '$.category') AS category_type, json_extract_string(doc, '$.category') AS category,
-           json_type(doc, '$.maturity') AS maturity_type, json_extract_string(doc, '$.maturity') AS maturity,
-           json_type(doc, '$.confidence') AS confidence_type, json_extract_string(doc, '$.confidence') AS confidence_text,
-           json_type(doc, '$.use_case') AS use_case_type,
-           json_type(doc, '$.tools') AS tools_type
-    FROM docs
-),
-valued AS (
-    SELECT *,
-           CASE WHEN confidence_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(confidence_text AS DOUBLE)
-                WHEN confidence_type = 'VARCHAR' THEN TRY_CAST(trim(confidence_text) AS DOUBLE) END AS confidence,
-           tools_type = 'ARRAY'
-               AND len(list_filter(json_type(CASE WHEN tools_type = 'ARRAY' THEN doc END, '$.tools[*]'),
-                                   lambda t: t <> 'VARCHAR')) = 0 AS tools_ok
-    FROM fields
-),
-reasons AS (
-    SELECT scraped_date,
-           CASE WHEN error IS NOT NULL THEN 'call raised'
-                WHEN response IS NULL THEN 'no response text'
-                WHEN doc IS NULL THEN 'response is not JSON'
-                WHEN doc_type <> 'OBJECT' THEN 'response is not a JSON object'
-                WHEN NOT coalesce(category_type = 'VARCHAR'
-                                  AND category IN ('AI/ML', 'Data', 'DevOps', 'Web', 'Security', 'Mobile', 'Other'), false)
-                    THEN 'category is not an allowed value'
-                WHEN NOT coalesce(maturity_type = 'VARCHAR'
-                                  AND maturity IN ('emerging', 'growing', 'mainstream', 'declining'), false)
-                    THEN 'maturity is not an allowed value'
-                WHEN confidence IS NULL THEN 'confidence is not a number'
-                WHEN NOT (confidence >= 0 AND confidence <= 1) THEN 'confidence is outside [0, 1]'
-                WHEN use_case_type IS DISTINCT FROM 'VARCHAR' THEN 'use_case must be a string'
-                WHEN tools_type IS NOT NULL AND NOT coalesce(tools_ok, false) THEN 'tools must be a list of strings'
-           END AS reason
-    FROM valued
-)
-SELECT scraped_date, reason, count(*) AS answers
-FROM reasons
+-- Rejected answers per day and first failing check (raised calls counted together).
+SELECT scraped_date,
+       CASE WHEN error IS NOT NULL THEN 'call raised' ELSE reason END AS reason,
+       count(*) AS answers
+FROM ({answer_checks})
 WHERE reason IS NOT NULL
-GROUP BY scraped_date, reason
+GROUP BY ALL
