@@ -18,7 +18,7 @@ from .oracle import assert_same, duck
 DAY = dt.date(2026, 1, 2)
 
 
-@pytest.mark.parametrize("name", ["validate_signals", "conform_raw", "distinct_prompts"])
+@pytest.mark.parametrize("name", ["validate_signals", "conform_raw", "distinct_prompts", "render_prompts"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)

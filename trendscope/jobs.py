@@ -25,6 +25,7 @@ from .session import run_folder
 from .sources import snapshot_files as snap
 from .sources import snapshot_table as stable
 from .reference_sql import has_reference_sql, reference_sql
+from .schemas import README_SNIPPET_CHARS
 from .tables import read_table, table_path
 
 # Report settings of the scheduled dashboard jobs.
@@ -61,6 +62,8 @@ def report_params(name: str | None = None) -> dict:
         "capture_start": CAPTURE_START.isoformat(),
         "capture_end": CAPTURE_END.isoformat(),
         "snapshot_limit": SNAPSHOT_LIMIT,
+        "snippet_chars": README_SNIPPET_CHARS,
+        "prompt_intro": enrich.PROMPT_INTRO,
     }
     if name in ("momentum_by_day", "category_momentum_by_day"):
         params["window"] = REPLAY_WINDOW
