@@ -217,8 +217,12 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.latest_files(read_table(spark, tables_dir, "snapshot_files"))
 
 
+def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snap.latest_versions(read_table(spark, tables_dir, "snapshot_files"))
+
+
 def snapshot_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snap.snapshot_dates(_files(spark, tables_dir))
+    return snap.snapshot_dates(_versions(spark, tables_dir))
 
 
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +290,7 @@ def assemble_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enr.pending_days(_files(spark, tables_dir), _signals(spark, tables_dir))
+    return enr.pending_days(_versions(spark, tables_dir), _signals(spark, tables_dir))
 
 
 def enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +302,7 @@ def enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rewritten_processed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.rewritten_processed_days(_files(spark, tables_dir), _signals(spark, tables_dir))
+    return quality.rewritten_processed_days(_versions(spark, tables_dir), _signals(spark, tables_dir))
 
 
 # --- captured responses --------------------------------------------------------------

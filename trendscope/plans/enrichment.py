@@ -21,7 +21,7 @@ from ..operators import enrich
 from ..operators.model import extract_signals, stage_answers
 from ..session import run_folder
 from ..sources import signals as sig
-from ..sources.snapshot_files import STATUS_CORRUPT, latest_files, parse_files
+from ..sources.snapshot_files import STATUS_CORRUPT, for_days, latest_files, latest_versions, parse_files
 
 
 def _as_date(value) -> dt.date | None:
@@ -156,12 +156,9 @@ class EnrichmentRun:
     notes: list[str] = field(default_factory=list)
 
 
-def _corrupt_files(files: DataFrame, days: DataFrame | None) -> DataFrame:
-    """Corrupt current files of ``days`` (all dated days when None; then lazily)."""
-    dated = files.where(F.col("dated"))
-    if days is not None:
-        dated = dated.join(days, "scraped_date", "left_semi")
-    parsed = parse_files(dated)
+def _corrupt_files(files: DataFrame) -> DataFrame:
+    """Corrupt current dated files."""
+    parsed = parse_files(files.where(F.col("dated")))
     return parsed.where(F.col("status") == STATUS_CORRUPT).select("path", "scraped_date", "dated", "versions")
 
 
@@ -181,18 +178,19 @@ def run_enrichment(
     checkpoint folder, and the table is changed only by ``replace_days`` on the
     processed days. ``days`` optionally narrows the run to a list of days.
     """
-    files = latest_files(snapshot_files)
+    versions = latest_versions(snapshot_files)
     signals = sig.read_signals(spark, signals_path)
-    pending = pending_days(files, signals, force, only_date)
+    pending = pending_days(versions, signals, force, only_date)
     if days is not None:
         pending = pending.where(F.col("scraped_date").isin([_as_date(d) for d in days]))
     pending_list = sorted(r["scraped_date"] for r in pending.collect())
     if not pending_list:
-        return EnrichmentRun([], [], False, signals, corrupt_files=_corrupt_files(files, None))
-    pending = spark.createDataFrame([(d,) for d in pending_list], "scraped_date date")
-    held = sorted(r["scraped_date"] for r in quarantined_days(files, pending).collect())
+        return EnrichmentRun([], [], False, signals, corrupt_files=_corrupt_files(latest_files(snapshot_files)))
+    # only the pending days' files are read with their bodies from here on
+    files = latest_files(for_days(snapshot_files, pending_list))
+    held = sorted(r["scraped_date"] for r in quarantined_days(files).collect())
     todo = [d for d in pending_list if d not in set(held)]
-    corrupt = _corrupt_files(files, pending)
+    corrupt = _corrupt_files(files)
     if not todo:
         return EnrichmentRun([], held, False, signals, corrupt_files=corrupt)
 

@@ -48,18 +48,35 @@ def latest_versions(snapshot_files: DataFrame) -> DataFrame:
 def latest_files(snapshot_files: DataFrame) -> DataFrame:
     """The current version of every ``.json`` path, with its body, day and version count.
 
-    Versions are chosen on the small columns (``latest_versions``) and bodies are
-    joined back by ``file_id``, so steps that never read a body (finding pending
-    days, dating files) scan and shuffle no bodies at all, and steps that narrow
-    the files first (to pending days) fetch only those bodies.
+    Picked like ``latest_versions``, carrying the body in the same partial
+    aggregation, so bodies move in one shuffle. Steps that need no body use
+    ``latest_versions``; a run that needs only some days' bodies narrows the
+    raw rows by their path's day first (``for_days``).
     Columns: path, file_id, modified_at, body, versions, scraped_date, dated.
     """
-    bodies = snapshot_files.select("file_id", "path", "body")
-    return latest_versions(snapshot_files).join(bodies, ["file_id", "path"]).select(
-        "path", "file_id", "modified_at", "body", "versions", "scraped_date", "dated"
+    files = snapshot_files.where(is_json_path(F.col("path")))
+    latest = files.groupBy("path").agg(
+        F.max_by(F.struct("file_id", "modified_at", "body"), F.struct("modified_at", "file_id")).alias("f"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    day = day_from_path(F.col("path"))
+    return latest.select(
+        "path",
+        "f.file_id",
+        "f.modified_at",
+        "f.body",
+        F.col("versions").cast("long").alias("versions"),
+        day.alias("scraped_date"),
+        day.isNotNull().alias("dated"),
     )
 
 
+def for_days(snapshot_files: DataFrame, days: list) -> DataFrame:
+    """The raw rows of files named by one of ``days`` (a file's day is in its
+    name, so this keeps every version of exactly those files)."""
+    return snapshot_files.where(day_from_path(F.col("path")).isin(list(days)))
+
+
 def first_versions(snapshot_files: DataFrame) -> DataFrame:
     """The first landed version of every ``.json`` path (what a file stream sees)."""
     files = snapshot_files.where(is_json_path(F.col("path")))
