@@ -205,7 +205,7 @@ def run_enrichment(
     new_rows_path = f"{stage}/signals"
     plan.signals.write.parquet(new_rows_path)
     new_rows = spark.read.schema(sig.SIGNAL_SCHEMA).parquet(new_rows_path)
-    written = sig.replace_days(new_rows, signals_path, todo)
+    written = sig.replace_days(new_rows, signals_path, todo, staged=True)
     return EnrichmentRun(
         processed_days=sorted(todo),
         quarantined_days=sorted(held),

@@ -55,7 +55,7 @@ def date_bounds(signals: DataFrame) -> DataFrame:
     return signals.agg(F.min("scraped_date").alias("min_date"), F.max("scraped_date").alias("max_date"))
 
 
-def replace_days(new_rows: DataFrame, path: str, days) -> int:
+def replace_days(new_rows: DataFrame, path: str, days, staged: bool = False) -> int:
     """Idempotently replace whole days of the table at ``path``.
 
     Every day in ``days`` ends up holding exactly the rows of ``new_rows``
@@ -65,24 +65,27 @@ def replace_days(new_rows: DataFrame, path: str, days) -> int:
 
     Days with rows are written with dynamic partition overwrite (only the
     partitions present in the data are replaced), rebalanced by day so that
-    adaptive execution splits a heavy day over several tasks and merges light ones. A listed day without rows
-    gets its partition overwritten with an empty frame, which clears it.
-    The caller must resolve ``new_rows`` before calling when it reads the same
-    table (``replace_days`` stages it first for that reason).
+    adaptive execution splits a heavy day over several tasks and merges light ones.
+    A listed day without rows gets its partition overwritten with an empty
+    frame, which clears it. ``new_rows`` is first checkpointed, because it may
+    read the table being replaced; a caller whose rows are already stored
+    elsewhere passes ``staged=True``. One aggregation gives the written days,
+    the check for stray days and the row count. Returns the rows written.
     """
     spark = new_rows.sparkSession
     days = sorted({_as_date(d) for d in days})
-    rows = conform_signals(new_rows)
     if not days:
         return 0
-    staged = _stage(rows.where(F.col("scraped_date").isin(days)))
-    outside = rows.where(~F.col("scraped_date").isin(days) | F.col("scraped_date").isNull())
-    if outside.limit(1).count():
+    rows = conform_signals(new_rows)
+    if not staged:
+        rows = _stage(rows)
+    counts = rows.groupBy("scraped_date").agg(F.count(F.lit(1)).alias("n"))
+    per_day = {r["scraped_date"]: r["n"] for r in counts.collect()}
+    if any(day is None or day not in days for day in per_day):
         raise ValueError("new rows dated outside the replaced days")
-    written_days = {r["scraped_date"] for r in staged.select("scraped_date").distinct().collect()}
-    if written_days:
+    if per_day:
         (
-            staged.hint("rebalance", "scraped_date")
+            rows.hint("rebalance", "scraped_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("scraped_date")
@@ -90,9 +93,9 @@ def replace_days(new_rows: DataFrame, path: str, days) -> int:
         )
     empty = spark.createDataFrame([], SIGNAL_SCHEMA).drop("scraped_date")
     for day in days:
-        if day not in written_days and _partition_exists(spark, path, day):
+        if day not in per_day and _partition_exists(spark, path, day):
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/scraped_date={day.isoformat()}")
-    return staged.count()
+    return int(sum(per_day.values()))
 
 
 def _stage(df: DataFrame) -> DataFrame:
