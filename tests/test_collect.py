@@ -57,6 +57,8 @@ PAGE = """
   <span class="d-inline-block float-sm-right">87 stars today</span>
 </article>
 <article class="Box-row"><h2><span>no link here</span></h2><p>dropped</p></article>
+<article class="Box-row"><h2><a href="/big/count">big / count</a></h2>
+  <span class="d-inline-block float-sm-right">5000m stars today</span></article>
 <article class="Box-row other">
   <h2><a href="">bare / repo</a></h2>
 </article>
@@ -67,19 +69,27 @@ PAGE = """
 
 def test_parse_cards():
     cards = parse_cards(PAGE)
-    assert [c["has_link"] for c in cards] == [True, False, True]
+    assert [c["has_link"] for c in cards] == [True, False, True, True]
     first = cards[0]
     assert first["raw_name"] == "acme /\n     widget"
     assert first["href"] == "/acme/widget"
     assert first["description"] == "Afast& small widget"
     assert first["language"] == "Go"
     assert (first["stars_total_text"], first["stars_today_text"]) == ("1,234", "87 stars today")
-    bare = cards[2]
+    assert cards[2]["stars_today_text"] == "5000m stars today"
+    bare = cards[3]
     assert bare["raw_name"] == "bare / repo" and bare["href"] == ""
     assert bare["description"] is None and bare["language"] is None and bare["stars_today_text"] is None
     assert parse_cards("") == [] and parse_cards("<html><p>no cards</p>") == []
 
 
+def test_oversized_daily_count_does_not_fail(spark):
+    rows = [(1, DAY, "listing", None, 0, 200, PAGE, dt.datetime(2026, 3, 1, 1, 0))]
+    responses = cap.latest_responses(spark.createDataFrame(rows, CAPTURE_SCHEMA))
+    got = {r.repo_name: r.stars_today for r in cap.extract_listings(cap.listing_cards(responses)).collect()}
+    assert got == {"acme/widget": 87, "big/count": None, "bare/repo": 0}
+
+
 def _captures(spark, rows):
     return spark.createDataFrame(rows, CAPTURE_SCHEMA)
 

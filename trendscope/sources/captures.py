@@ -92,7 +92,10 @@ def listing_cards(responses: DataFrame, staged: bool = True) -> DataFrame:
 
 
 def extract_listings(cards: DataFrame) -> DataFrame:
-    """One row per card with a title link: identity, description, language, counts."""
+    """One row per card with a title link: identity, description, language, counts.
+
+    A daily star count too large for an integer is NULL rather than failing the job.
+    """
     kept = cards.where(F.col("has_link"))
     return kept.select(
         "scraped_date",
@@ -105,7 +108,7 @@ def extract_listings(cards: DataFrame) -> DataFrame:
         "language",
         F.when(F.col("stars_today_text").isNotNull(), parse_display_count(F.col("stars_today_text")))
         .otherwise(F.lit(0))
-        .cast("int")
+        .try_cast("int")
         .alias("stars_today"),
         F.when(F.col("stars_total_text").isNotNull(), parse_display_count(F.col("stars_total_text")))
         .otherwise(F.lit(0))
