@@ -6,6 +6,8 @@ stored result, so the signal table is scanned and aggregated a single time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import momentum as mom
@@ -37,20 +39,29 @@ def refresh_dashboard(
     window: int = 90,
     min_momentum: float = 0.0,
     top_n: int = 20,
+    concurrent_jobs: int = 4,
 ) -> dict[str, DataFrame]:
-    """Write all views below ``out_path`` (one folder per view) and return them read back."""
+    """Write all views below ``out_path`` (one folder per view) and return them read back.
+
+    Momentum and its category roll-up are stored first; the other views only
+    read those (or the signal table) and are written as concurrent Spark jobs,
+    at most ``concurrent_jobs`` at a time.
+    """
     momentum = _store(mom.tool_momentum(signals, as_of, window), f"{out_path}/tool_momentum")
     categories = _store(mom.category_momentum(momentum), f"{out_path}/category_momentum")
-    written = {
-        "category_momentum": categories,
-        "rank_momentum": _store(mom.rank_momentum(momentum), f"{out_path}/rank_momentum"),
-        "rising_tools": _store(views.rising_tools(momentum, min_momentum, top_n), f"{out_path}/rising_tools"),
-        "radar_grid": _store(views.radar_grid(categories, min_momentum), f"{out_path}/radar_grid"),
-        "radar_extent": _store(views.radar_extent(categories, min_momentum), f"{out_path}/radar_extent"),
-        "active_categories": _store(views.active_categories(momentum), f"{out_path}/active_categories"),
-        "date_bounds": _store(sig.date_bounds(signals), f"{out_path}/date_bounds"),
-        "tool_daily_series": _store(
-            mom.tool_daily_series(signals, as_of, window), f"{out_path}/tool_daily_series"
-        ),
+    views_to_write = {
+        "rank_momentum": lambda: mom.rank_momentum(momentum),
+        "rising_tools": lambda: views.rising_tools(momentum, min_momentum, top_n),
+        "radar_grid": lambda: views.radar_grid(categories, min_momentum),
+        "radar_extent": lambda: views.radar_extent(categories, min_momentum),
+        "active_categories": lambda: views.active_categories(momentum),
+        "date_bounds": lambda: sig.date_bounds(signals),
+        "tool_daily_series": lambda: mom.tool_daily_series(signals, as_of, window),
     }
-    return written
+    with ThreadPoolExecutor(max_workers=max(1, int(concurrent_jobs))) as pool:
+        futures = {
+            name: pool.submit(lambda n=name, build=build: _store(build(), f"{out_path}/{n}"))
+            for name, build in views_to_write.items()
+        }
+        written = {name: future.result() for name, future in futures.items()}
+    return {"category_momentum": categories, **written}
