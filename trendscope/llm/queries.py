@@ -38,9 +38,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     patterns' spans, and all spans as ``kind:start:end``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
     matched = F.filter("found", lambda s: s.kind.isin(*secret_scan.PATTERN_KINDS))
-    counts = [
-        F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS
-    ]
+    kinds = F.transform("found", lambda s: s.kind)
+    counts = [F.size(F.array_remove(kinds, k)) for k in secret_scan.PATTERN_KINDS]
+    counts = [(F.size(kinds) - n).cast("long").alias(f"n_{k}") for k, n in zip(secret_scan.PATTERN_KINDS, counts)]
     digest = F.sha2(joined_spans(matched).cast("binary"), 256).alias("base_sha256")
     return docs.select("doc_id", *counts, digest, joined_spans(F.col("found")).alias("spans"))
 
