@@ -102,15 +102,14 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "shards")
     sharding.write_shards(read_table(spark, tables_dir, "documents"), folder, "doc_id", "text", SHARDS)
     data = F.coalesce("text", F.lit("")).cast("binary")
-    return sharding.read_shards(spark, folder).select(
+    digests = spark.read.parquet(folder).select(
+        *sharding.PLACE,
         "doc_id",
         (F.octet_length(data) + 1).cast("long").alias("size"),
         F.crc32(data).alias("text_crc32"),
         F.lit("key").alias("law"),
-        "shard",
-        "slot",
-        sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
+    return sharding.slots(digests).withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), SHARDS + 1))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,10 +14,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 32 << 20
+# Columns that say where a row lies.
+PLACE = ("_shard", "_bucket", "_position")
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -52,13 +54,13 @@ def write_shards(df: DataFrame, folder: str, key: str, text: str, shards: int, s
     shuffled.sortWithinPartitions("_shard", "_bucket", "_position").write.partitionBy("_shard").parquet(folder)
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The written rows with their ``shard`` and ``slot``, which counts from 0 in each shard."""
-    rows = spark.read.parquet(folder)
+def slots(rows: DataFrame) -> DataFrame:
+    """Rows read from a folder of shards with their ``shard`` and ``slot``, which counts
+    from 0 in each shard. Select what is needed from the folder first: all columns are joined."""
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy("_shard", "_bucket").count()
     firsts = sizes.select("_shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    own = [c for c in rows.columns if c not in ("_shard", "_bucket", "_position")]
+    own = [c for c in rows.columns if c not in PLACE]
     return rows.join(firsts, ["_shard", "_bucket"]).select(
         *own, F.col("_shard").alias("shard"), (F.col("_first") + F.col("_position")).alias("slot")
     )
