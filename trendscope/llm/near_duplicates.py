@@ -7,8 +7,10 @@ that hash to each bit. The ones in the XOR of two sketches estimate high similar
 precisely, so few candidates remain whose full shingle sets have to be compared.
 
 Candidates are found without listing the pairs within a bucket. First every class
-meets one member of each of its buckets, chosen at random, and links to the most
-similar. Then only members of one bucket that are still in different groups meet.
+meets one member of each of its buckets, chosen at random, and links to those most
+similar. Then only members of one bucket that are still in different groups meet; as a
+group of copies may have many relatives just below the threshold, finer sketches of
+these members decide which of them to compare in full.
 
 Texts are lower-cased (A-Z) and split at ASCII white space. A text with fewer words
 than a shingle is one shingle as a whole; a text without words is similar to nothing.
@@ -31,7 +33,10 @@ from .staging import staged
 # 38 bands of 5 samples miss a pair of similarity 0.8 once in three million times.
 BANDS, ROWS = 38, 5
 SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 16
+# Samples and 64-bit words of the first sketch and of the finer one.
+COARSE, FINE = (SAMPLES, 16), (2048, 64)
+# Of the up to one class per band that a class meets first, it is compared in full with so many.
+NEAREST = 6
 # How many standard deviations a sketch's estimate may lie below the threshold.
 SLACK = 4.5
 
@@ -83,49 +88,68 @@ class ShingleHasher:
 
 
 class Sketcher:
-    """MinHash bands and odd sketches of shingle sets."""
+    """MinHash samples of shingle sets, and odd sketches of so many 64-bit ``words``."""
 
-    def __init__(self):
-        random = np.random.default_rng(_SEED + 1)
-        self.flips = random.integers(0, 1 << 32, (SAMPLES, 1), np.uint32)
-        self.factors = random.integers(0, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)
-        self.salts = random.integers(0, 1 << 63, SAMPLES, np.uint64)
+    def __init__(self, samples: int, words: int):
+        random = np.random.default_rng(_SEED + samples)
+        self.bits = 64 * words
+        self.flips = random.integers(0, 1 << 32, (samples, 1), np.uint32)
+        self.factors = random.integers(0, 1 << 32, (samples, 1), np.uint32) | np.uint32(1)
+        self.salts = random.integers(0, 1 << 63, samples, np.uint64)
+        self.step = max(1, 200_000 // samples)
 
     def samples(self, shingles: np.ndarray) -> np.ndarray:
         short = (shingles >> _U(32)).astype(np.uint32)
-        parts = [((short[i : i + 1024] ^ self.flips) * self.factors).min(1) for i in range(0, len(short), 1024)]
-        return reduce(np.minimum, parts)
+        parts = (((short[i : i + self.step] ^ self.flips) * self.factors).min(1) for i in range(0, len(short), self.step))
+        return mixed(reduce(np.minimum, parts).astype(np.uint64) + self.salts)
 
-    def sketch(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Band hashes and the parity bitmap, as signed 64-bit integers."""
-        salted = mixed(self.samples(shingles).astype(np.uint64) + self.salts)
-        bands = mixed(np.add.reduce(salted.reshape(BANDS, ROWS), axis=1))
-        odd = np.bincount((salted % _U(64 * SKETCH_WORDS)).astype(np.intp), minlength=64 * SKETCH_WORDS) & 1
-        return bands.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    def odd(self, samples: np.ndarray) -> np.ndarray:
+        """The parity of the samples that hash to each bit, as signed integers."""
+        parity = np.bincount((samples % _U(self.bits)).astype(np.intp), minlength=self.bits) & 1
+        return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
-def most_different_bits(similarity: float) -> int:
-    """The most ones to expect in the XOR of two odd sketches at ``similarity`` or more."""
-    deviation = math.sqrt(similarity * (1 - similarity) / SAMPLES)
-    differing = 2 * SAMPLES * (1 - similarity + SLACK * deviation)
-    size = 64 * SKETCH_WORDS
-    return math.ceil(size / 2 * (1 - (1 - 2 / size) ** differing))
+def most_different_bits(similarity: float, kind: tuple[int, int]) -> int:
+    """The most ones to expect in the XOR of two odd sketches at ``similarity`` or more,
+    given how much the samples and their collisions in the bitmap vary."""
+    samples, size = kind[0], 64 * kind[1]
+    differing = 2 * samples * (1 - similarity)
+    kept = (1 - 2 / size) ** differing
+    sampling = kept * 2 * math.sqrt(samples * similarity * (1 - similarity))
+    collisions = differing * math.sqrt(2 / size)
+    return math.ceil(size / 2 * (1 - kept) + SLACK * math.hypot(sampling, collisions))
 
 
-def different_bits(left: str, right: str) -> Column:
-    return reduce(add, (F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_WORDS)))
+def different_bits(left: str, right: str, kind: tuple[int, int]) -> Column:
+    return reduce(add, (F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(kind[1])))
+
+
+def fine_sketches(texts: DataFrame, words: int) -> DataFrame:
+    """Finer odd sketches of the few documents that need them, as (id, fine)."""
+
+    def sketch(batches):
+        hasher, sketcher = ShingleHasher(words), Sketcher(*FINE)
+        for batch in batches:
+            odd = [sketcher.odd(sketcher.samples(hasher.shingles(t.as_py()))) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(odd, pa.list_(pa.int64()))], ["id", "fine"])
+
+    return texts.select("doc_id", "text").mapInArrow(sketch, "id bigint, fine array<bigint>")
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Each document's set size, set hash, bands and odd sketch."""
 
     def sketch(batches):
-        hasher, sketcher, none = ShingleHasher(words), Sketcher(), np.zeros(0, np.int64)
+        hasher, sketcher, none = ShingleHasher(words), Sketcher(*COARSE), np.zeros(0, np.int64)
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 shingles = hasher.shingles(text.as_py())
-                bands, odd = sketcher.sketch(shingles) if len(shingles) else (none, none)
+                bands, odd = none, none
+                if len(shingles):
+                    samples = sketcher.samples(shingles)
+                    bands = mixed(np.add.reduce(samples.reshape(BANDS, ROWS), axis=1)).view(np.int64)
+                    odd = sketcher.odd(samples)
                 total = [shingles.sum(dtype=np.uint64), mixed(shingles ^ _U(_SEED)).sum(dtype=np.uint64)]
                 rows.append((len(shingles), *np.array(total, np.uint64).view(np.int64).tolist(), bands, odd))
             longs = pa.list_(pa.int64())
@@ -168,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """Link documents (``doc_id``, ``text``) whose sets of ``words``-word shingles
     have a Jaccard similarity of at least ``percent`` / 100. Returns per document
     (doc_id, n_shingles, component_id): the smallest id that links lead to."""
-    same, limit = ["set_a", "set_b", "n_shingles"], most_different_bits(percent / 100)
+    same = ["set_a", "set_b", "n_shingles"]
     sketched = staged(sketches(docs, words), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("a"))
     classes = staged(classes, "shingle-classes")
@@ -179,16 +203,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     draw = F.struct(F.xxhash64("id", "band").alias("draw"), F.col("id").alias("id"))
     pivots = members.groupBy("band", "bucket").agg(F.min(draw).alias("pivot"), F.count("*").alias("n")).where("n > 1")
     crowded = staged(members.join(pivots, ["band", "bucket"]).select("band", "bucket", "id", F.col("pivot.id").alias("pivot")), "buckets")
-    sizes = staged(chosen.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "n_shingles", "odd"), "odd-sketches")
+    sizes = staged(chosen.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "n_shingles", "odd", "bands"), "odd-sketches")
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(sizes.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
     def side(name: str) -> DataFrame:
         return sizes.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("odd").alias(f"odd_{name}"))
 
     alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    close = different_bits("odd_a", "odd_b") <= limit
+    ones = different_bits("odd_a", "odd_b", COARSE)
+    close = ones <= most_different_bits(percent / 100, COARSE)
     met = crowded.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    best = met.join(side("a"), "a").join(side("b"), "b").where(alike & close).groupBy("a").agg(F.min_by("b", different_bits("odd_a", "odd_b")).alias("b"))
+    met = met.join(side("a"), "a").join(side("b"), "b").where(alike & close)
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct(ones.alias("ones"), "b"))), 1, NEAREST)
+    best = met.groupBy("a").agg(nearest.alias("near")).select("a", F.explode("near.b").alias("b"))
     groups = connected_components(confirmed(best, texts, words, percent))
 
     # Members of one bucket in different groups: the bucket's largest group is met by all others.
@@ -197,14 +224,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     by_label = labelled.groupBy("band", "bucket", "label").count()
     split = by_label.groupBy("band", "bucket").agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
     mixed_buckets = labelled.join(split.select("band", "bucket", F.col("main.label").alias("main")), ["band", "bucket"])
-    mixed_buckets = staged(mixed_buckets.join(sizes.withColumnRenamed("doc_id", "id"), "id"), "mixed-buckets")
+    mixed_buckets = staged(mixed_buckets, "mixed-buckets")
+    fine = fine_sketches(texts.join(mixed_buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words)
+    detail = staged(sizes.withColumnRenamed("doc_id", "id").join(fine, "id"), "fine-sketches")
+    mixed_buckets = mixed_buckets.join(detail, "id")
     left, right = (
-        mixed_buckets.select("band", "bucket", "main", *(F.col(x).alias(f"{y}_{c}") for x, y in (("id", "id"), ("label", "label"), ("n_shingles", "n"), ("odd", "odd"))))
+        mixed_buckets.select("band", "bucket", "main", *(F.col(x).alias(f"{y}_{c}") for x, y in (("id", "id"), ("label", "label"), ("n_shingles", "n"), ("odd", "odd"), ("fine", "fine"), ("bands", "bands"))))
         for c in "ab"
     )
     apart = (F.col("label_a") != F.col("label_b")) & ((F.col("label_b") == F.col("main")) | (F.col("id_a") < F.col("id_b")))
-    across = left.where("label_a <> main").join(right.drop("main"), ["band", "bucket"]).where(apart & alike & close)
-    across = staged(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b").distinct(), "candidates")
+    # A pair that shares several buckets is compared in the first of them.
+    first_shared = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) == F.col("band") + 1
+    closer = different_bits("fine_a", "fine_b", FINE) <= most_different_bits(percent / 100, FINE)
+    across = left.where("label_a <> main").join(right.drop("main"), ["band", "bucket"]).where(apart & alike & close & first_shared & closer)
+    across = staged(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b"), "candidates")
     linked = confirmed(across.select("a", "b"), texts, words, percent).join(across, ["a", "b"])
     merged = connected_components(linked.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
 
