@@ -13,6 +13,7 @@ A null text is an empty document: it still yields its end-of-document token.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,18 @@ END_OF_DOCUMENT = 1
 # Pieces of one length are ranked in groups of about this size.
 RANK_GROUP = 20_000
 # Words whose ids a task remembers, and the longest word worth remembering.
-CACHED_WORDS, CACHED_WORD_CHARS = 400_000, 48
+CACHED_WORDS, CACHED_WORD_CHARS = 900_000, 48
+# A full stop or comma of its own after a letter or digit is tokenized by itself anyway.
+_LONE_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space and never merge across it, a text's ids are
-    those of its words in a row, so each distinct word is encoded only once."""
+    For tokenizers that drop case and white space and never merge across white space
+    or between letters and punctuation, a text's ids are those of its words in a row,
+    so each distinct word is encoded only once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -41,7 +45,9 @@ class WordTokenizer:
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+        if "<|" not in text:  # lower case could turn other text into a special token
+            text = text.encode().lower().decode()
+        words = _LONE_STOP.sub(r" \1", text).replace("\n", " ").split(" ")
         new = list(set(words).difference(self.known))
         if new:
             if len(self.known) > CACHED_WORDS:
@@ -61,11 +67,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW)
 
     ``tokenizer_file`` is read here and travels with the tasks."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pieces(batches):
-        tokenizer = WordTokenizer(definition.value)
+        # Workers keep a broadcast value, so their tasks share one tokenizer and its known words.
+        own = shared.value
+        tokenizer = own.get("tokenizer") or own.setdefault("tokenizer", WordTokenizer(own["definition"]))
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
