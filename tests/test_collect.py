@@ -37,6 +37,7 @@ COUNT_CASES = [
     ("1.2.3", 0),
     (".", 0),
     ("  4 k ", 4000),
+    ("1.2\u00a0k", 1200),
 ]
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -85,5 +86,5 @@ def whole_number(value: Column, target: str) -> Column:
 def number_value(value: Column) -> Column:
     """A float from a JSON number or a string holding one; NULL otherwise."""
     return F.when(is_number(value), F.try_variant_get(value, "$", "double")).when(
-        is_string(value), F.trim(as_string(value)).try_cast("double")
+        is_string(value) & as_string(value).rlike(_NUMBER_TEXT), F.trim(as_string(value)).try_cast("double")
     )

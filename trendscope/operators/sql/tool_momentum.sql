@@ -1,32 +1,17 @@
--- Per (tool, category): dominant maturity, counts, mean stars and momentum score.
-WITH mention AS (
-    SELECT s.scraped_date, s.category, s.maturity, s.stars_today, u.tool
-    FROM signals AS s, UNNEST(s.tools) AS u(tool)
-    WHERE s.scraped_date >= DATE '{as_of}' - {window}
+-- Each tool's momentum in a category, from sums per maturity tier by the age of mentions in days.
+WITH tiers AS (
+    SELECT tool, category, maturity, count(*) AS n, sum(stars_today) AS stars,
+           count_if(age <= 7) AS week, count_if(age <= 30) AS month
+    FROM (SELECT *, date_diff('day', scraped_date, DATE '{as_of}') AS age FROM ({tool_mentions}))
+    WHERE age <= {window}
+    GROUP BY ALL
 ),
-totals AS (
-    SELECT tool, category,
-           count(*) AS appearances,
-           round(avg(stars_today), 1) AS avg_daily_stars,
-           count(*) FILTER (WHERE scraped_date >= DATE '{as_of}' - 7) AS last_7d,
-           count(*) FILTER (WHERE scraped_date >= DATE '{as_of}' - 30) AS last_30d
-    FROM mention
-    GROUP BY tool, category
-),
-tier_counts AS (
-    SELECT tool, category, maturity,
-           row_number() OVER (PARTITION BY tool, category ORDER BY count(*) DESC, maturity ASC) AS pick
-    FROM mention
-    WHERE maturity IS NOT NULL
-    GROUP BY tool, category, maturity
+tools AS (
+    SELECT tool, category, sum(n) AS n, sum(stars) AS stars, sum(week) AS week, sum(month) AS month,
+           first(maturity ORDER BY n DESC, maturity) FILTER (WHERE maturity IS NOT NULL) AS maturity
+    FROM tiers GROUP BY ALL
 )
-SELECT t.tool, t.category, c.maturity,
-       CAST(t.appearances AS BIGINT) AS appearances,
-       t.avg_daily_stars,
-       CAST(t.last_7d AS BIGINT) AS last_7d,
-       CAST(t.last_30d AS BIGINT) AS last_30d,
-       CASE WHEN t.last_30d = 0 THEN NULL
-            ELSE round(CAST(t.last_7d * 43 AS DOUBLE) / 10.0 / t.last_30d * 100) / 100 END AS momentum_score
-FROM totals AS t
-LEFT JOIN tier_counts AS c
-  ON c.pick = 1 AND c.tool IS NOT DISTINCT FROM t.tool AND c.category IS NOT DISTINCT FROM t.category
+SELECT tool, category, maturity, n::BIGINT AS appearances, round(stars::DOUBLE / n, 1) AS avg_daily_stars,
+       week::BIGINT AS last_7d, month::BIGINT AS last_30d,
+       round((week * 43)::DOUBLE / 10.0 / nullif(month, 0)::DOUBLE * 100) / 100 AS momentum_score
+FROM tools

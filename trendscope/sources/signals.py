@@ -93,7 +93,7 @@ def replace_days(new_rows: DataFrame, path: str, days, staged: bool = False) ->
         )
     empty = spark.createDataFrame([], SIGNAL_SCHEMA).drop("scraped_date")
     for day in days:
-        if day not in per_day and _partition_exists(spark, path, day):
+        if day not in per_day and partition_exists(spark, path, day):
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/scraped_date={day.isoformat()}")
     return int(sum(per_day.values()))
 
@@ -105,9 +105,12 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partition_exists(spark: SparkSession, path: str, day: dt.date) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/scraped_date={day.isoformat()}")
+def partition_exists(spark: SparkSession, path: str, day: dt.date) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/scraped_date={day.isoformat()}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 

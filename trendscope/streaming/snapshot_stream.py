@@ -10,12 +10,14 @@ Two consumers are provided:
 
 * ``ingest_snapshot_stream`` appends the parsed records to a Parquet table
   through the file sink, whose commit log makes the output exactly once;
-* ``enrich_stream`` runs the incremental enrichment for the days each
-  micro-batch touches (``foreachBatch``): the batch's files are staged under
-  their batch id and day (idempotent on retry), and every pending, uncorrupted
-  day is enriched whole from all files staged for it so far (a partition-pruned
-  read of just the touched days), then replaced in the signal table. Days
-  already stored are skipped, as in the batch cycle.
+* ``enrich_stream`` stages each micro-batch's files under their batch id and day
+  (``foreachBatch``, idempotent on retry). Once everything that has landed is staged,
+  one incremental enrichment stores every pending, uncorrupted day whole, however its
+  files were spread over batches or restarts. Days already stored are skipped, as in
+  the batch cycle.
+
+The query checkpoint remembers every path for good, so a late file with an old
+modification time is still read and a rewritten path is not read again.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.files import day_from_path
 from ..plans.enrichment import run_enrichment
+from ..sources.signals import path_exists
 from ..sources.snapshot_files import read_snapshots
 
 FILE_COLUMNS = ["file_id", "path", "modified_at", "body"]
@@ -39,6 +42,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -90,7 +94,10 @@ def enrich_stream(
     staging_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """The process-what-is-new cycle as a restartable stream (``availableNow``)."""
+    """The process-what-is-new cycle as a restartable stream (``availableNow``).
+
+    Corrupt files and rejected records and answers of each run are appended to
+    tables of those names in ``staging_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = _as_files(batch)
@@ -100,15 +107,6 @@ def enrich_stream(
             .partitionBy("scraped_date")
             .parquet(f"{staging_dir}/files/batch={batch_id}")
         )
-        touched = [r["scraped_date"] for r in files.where(F.col("dated")).select("scraped_date").distinct().collect()]
-        if touched:
-            staged = (
-                spark.read.schema(STAGED_SCHEMA)
-                .parquet(f"{staging_dir}/files")
-                .where(F.col("scraped_date").isin(touched))
-                .select(*FILE_COLUMNS)
-            )
-            run_enrichment(spark, staged, model, signals_path, days=touched)
 
     query = (
         landing_stream(spark, landing_dir, max_files_per_trigger)
@@ -118,3 +116,11 @@ def enrich_stream(
         .start()
     )
     query.awaitTermination()
+    if not path_exists(spark, f"{staging_dir}/files"):
+        return
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging_dir}/files").select(*FILE_COLUMNS)
+    run = run_enrichment(spark, staged, model, signals_path)
+    for name in ("corrupt_files", "raw_rejects", "response_rejects"):
+        rejects = getattr(run, name)
+        if rejects is not None:
+            rejects.write.mode("append").parquet(f"{staging_dir}/{name}")
