@@ -196,7 +196,7 @@ def test_rendered_pages_round_trip(spark):
     assert sources == {DAY: "listing", DAY2: "search"}
     assert [(r.page, r.card) for r in cap.dropped_cards(cards).collect()] == [(0, 3)]
 
-    entries = collect.source_entries(cards, listings, search_rows)
+    entries = collect.source_entries(cards, search_rows)
     detailed = collect.attach_details(
         collect.limit_snapshot(entries, 100), cap.extract_topics(responses), cap.decode_readmes(responses)
     )

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import collect, enrich, quality, views
+from .operators import collect, enrich, quality, trends, views
 from .operators import model as model_ops
 from .operators import momentum as mom
 from .operators.model import RecordedModel
@@ -21,7 +21,7 @@ from .plans import dashboard as dash
 from .plans import enrichment as enr
 from .sources import captures as cap
 from .sources import signals as sig
-from .session import run_folder
+from .session import run_folder, stage
 from .sources import snapshot_files as snap
 from .sources import snapshot_table as stable
 from .reference_sql import has_reference_sql, reference_sql
@@ -38,6 +38,10 @@ DRILLDOWN_CATEGORY = "AI/ML"
 REPLAY_START = dt.date(2025, 12, 1)
 REPLAY_END = REPORT_DAY
 REPLAY_WINDOW = 30
+HISTORY_START = dt.date(2025, 9, 1)
+# Every backtested day has the days that its outcome needs before the report day.
+BACKTEST_START = dt.date(2025, 10, 1)
+BACKTEST_END = dt.date(2025, 12, 29)
 OFFERED_WINDOWS = (7, 14, 30, 60, 90)
 
 # Collection settings: the days the repository lookups cover, the snapshot
@@ -62,11 +66,14 @@ def report_params(name: str | None = None) -> dict:
         "capture_start": CAPTURE_START.isoformat(),
         "capture_end": CAPTURE_END.isoformat(),
         "snapshot_limit": SNAPSHOT_LIMIT,
+        "history_start": HISTORY_START.isoformat(),
         "snippet_chars": README_SNIPPET_CHARS,
         "prompt_intro": enrich.PROMPT_INTRO,
     }
     if name in ("momentum_by_day", "category_momentum_by_day"):
         params["window"] = REPLAY_WINDOW
+    if name == "momentum_backtest":
+        params |= {"window": REPLAY_WINDOW, "start": BACKTEST_START.isoformat(), "end": BACKTEST_END.isoformat()}
     if name == "filter_momentum":
         params["min_momentum"] = FILTER_MIN_MOMENTUM
     return params
@@ -153,6 +160,27 @@ def momentum_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mom.momentum_by_window(_signals(spark, tables_dir), REPORT_DAY, OFFERED_WINDOWS)
 
 
+def category_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.category_share_by_day(_signals(spark, tables_dir), HISTORY_START, REPORT_DAY)
+
+
+def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.momentum_backtest(_signals(spark, tables_dir), BACKTEST_START, BACKTEST_END, REPLAY_WINDOW)
+
+
+def tool_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.tool_pairs(_signals(spark, tables_dir), REPORT_DAY, WINDOW)
+
+
+def unify_tool_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The signal rows with one spelling per tool. The spellings that were replaced
+    are written, with their counts, below the checkpoint folder."""
+    signals = _signals(spark, tables_dir)
+    spellings = stage(trends.tool_spellings(signals))
+    spellings.where("tool <> name").write.parquet(run_folder(spark, "replaced-spellings"))
+    return trends.unify_tool_names(signals, spellings)
+
+
 # --- dashboard views ------------------------------------------------------------
 
 
@@ -258,8 +286,9 @@ def _recorded_model(spark: SparkSession, tables_dir: str) -> RecordedModel:
 
 
 def extract_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model output per accepted record, replayed from the recorded answers."""
-    return model_ops.extract_signals(_prompts(spark, tables_dir), _recorded_model(spark, tables_dir))
+    """Model output per accepted record, replayed from the recorded answers and staged
+    once, so that later steps never call the model again."""
+    return stage(model_ops.extract_signals(_prompts(spark, tables_dir), _recorded_model(spark, tables_dir)))
 
 
 def validate_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,10 +304,9 @@ def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = _files(spark, tables_dir)
-    accepted = enrich.accepted_raw(enrich.conform_raw(files))
-    answers = model_ops.extract_signals(enrich.render_prompts(accepted), _recorded_model(spark, tables_dir))
-    return enrich.join_labels(accepted, enrich.validate_responses(answers))
+    accepted = enrich.accepted_raw(enrich.conform_raw(_files(spark, tables_dir)))
+    answers = enrich.label_records(accepted, _recorded_model(spark, tables_dir))
+    return enrich.accepted_labels(enrich.validate_responses(answers))
 
 
 def fallback_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,10 +323,23 @@ def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report a normal run would print, computed without writing anything."""
-    files = _files(spark, tables_dir)
-    days = enr.workable_days(files, _signals(spark, tables_dir))
-    plan = enr.plan_enrichment(files, days, _recorded_model(spark, tables_dir))
-    return plan.report()
+    files = read_table(spark, tables_dir, "snapshot_files")
+    return enr.expected_report(files, _signals(spark, tables_dir), _recorded_model(spark, tables_dir))
+
+
+def labelling_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the model requests of all pending days once, for a batch labelling run."""
+    pending = pending_days(spark, tables_dir)
+    files = _files(spark, tables_dir).join(pending, "scraped_date", "left_semi")
+    prompts = enrich.render_prompts(enrich.accepted_raw(enrich.conform_raw(files)))
+    out = run_folder(spark, "labelling-requests")
+    enrich.labelling_requests(prompts).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def compare_model_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded answers' labels against those stored in the signal table."""
+    return quality.compare_model_labels(_signals(spark, tables_dir), validate_signals(spark, tables_dir))
 
 
 def rewritten_processed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,8 +399,7 @@ def choose_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = _responses(spark, tables_dir)
     cards = cap.listing_cards(responses)
-    listings = cap.extract_listings(cards)
-    return collect.source_entries(cards, listings, cap.extract_search_results(responses))
+    return collect.source_entries(cards, cap.extract_search_results(responses))
 
 
 def limit_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ rejects can be queried.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,10 +93,22 @@ def dated_ok_records(files: DataFrame) -> DataFrame:
 
 def conform_raw(files: DataFrame) -> DataFrame:
     """One row per record of a dated ok file, with the conformed fields or an error."""
-    out = conform_records(dated_ok_records(files))
-    return out.select(
+    return ok_records(conform_files(files))
+
+
+def ok_records(conformed_files: DataFrame) -> DataFrame:
+    """The records of ``conform_files`` rows, without those of empty and corrupt files."""
+    return conformed_files.where(F.col("file_status") == STATUS_OK).drop("file_status")
+
+
+def conform_files(files: DataFrame) -> DataFrame:
+    """Like ``conform_raw``, with one more row for each empty or corrupt dated file,
+    which ``file_status`` tells apart. One parse thus serves all later steps."""
+    records = snapshot_records(files.where(F.col("dated"))).withColumnRenamed("status", "file_status")
+    return conform_records(records).select(
         "scraped_date",
         "path",
+        "file_status",
         F.col("position").cast("int").alias("position"),
         *RAW_REPO_COLUMNS,
         "error",
@@ -116,7 +130,7 @@ def raw_rejects(files: DataFrame) -> DataFrame:
 
 
 def accepted_raw(conformed: DataFrame) -> DataFrame:
-    return conformed.where(F.col("error").isNull())
+    return conformed.where(F.col("error").isNull()).drop("error")
 
 
 # --- prompts ---------------------------------------------------------------------------
@@ -131,8 +145,17 @@ PROMPT_INTRO = (
 )
 
 
+PROMPT_TEXTS = ["repo_name", "description_text", "language_text", "topics_text", "readme_text"]
+
+
 def render_prompts(accepted: DataFrame, snippet_chars: int = README_SNIPPET_CHARS) -> DataFrame:
-    """The model input of each accepted record, with placeholders for missing fields.
+    """The model input of each accepted record, without the record's own fields."""
+    asked = with_prompts(accepted, snippet_chars)
+    return asked.select("scraped_date", "path", "position", *PROMPT_TEXTS, "snippet_chars", "prompt")
+
+
+def with_prompts(accepted: DataFrame, snippet_chars: int = README_SNIPPET_CHARS) -> DataFrame:
+    """Accepted records with their model input, with placeholders for missing fields.
 
     The details are embedded as a JSON object, so the prompt is a one-to-one
     function of (repo_name, the four texts, snippet_chars) and holds no date
@@ -143,10 +166,7 @@ def render_prompts(accepted: DataFrame, snippet_chars: int = README_SNIPPET_CHAR
     topics = F.when(F.size("topics") > 0, F.array_join("topics", ", ")).otherwise(F.lit("(none)"))
     readme = F.when(F.col("readme_snippet") == "", F.lit("(no README)")).otherwise(F.col("readme_snippet"))
     texts = accepted.select(
-        "scraped_date",
-        "path",
-        "position",
-        "repo_name",
+        *accepted.columns,
         description.alias("description_text"),
         language.alias("language_text"),
         topics.alias("topics_text"),
@@ -166,9 +186,6 @@ def render_prompts(accepted: DataFrame, snippet_chars: int = README_SNIPPET_CHAR
     return texts.withColumn("prompt", F.concat(F.lit(PROMPT_INTRO + "\nRepository: "), details))
 
 
-PROMPT_TEXTS = ["repo_name", "description_text", "language_text", "topics_text", "readme_text"]
-
-
 def distinct_prompts(prompts: DataFrame) -> DataFrame:
     """Distinct model inputs with how many records and days share each.
 
@@ -180,6 +197,30 @@ def distinct_prompts(prompts: DataFrame) -> DataFrame:
     )
 
 
+ANSWER_JSON_SCHEMA = json.dumps(
+    {
+        "type": "object",
+        "properties": {
+            "tools": {"type": "array", "items": {"type": "string"}},
+            "category": {"type": "string", "enum": CATEGORIES},
+            "maturity": {"type": "string", "enum": MATURITY_TIERS},
+            "confidence": {"type": "number", "minimum": 0, "maximum": 1},
+            "use_case": {"type": "string"},
+        },
+        "required": ["category", "maturity", "confidence", "use_case"],
+    }
+)
+
+
+def labelling_requests(prompts: DataFrame) -> DataFrame:
+    """One request per distinct model input: its texts, how many records share it,
+    the prompt, and the JSON Schema that binds the answer."""
+    requests = prompts.groupBy(*PROMPT_TEXTS).agg(
+        F.count(F.lit(1)).alias("n_records"), F.any_value("prompt").alias("prompt")
+    )
+    return requests.withColumn("answer_schema", F.lit(ANSWER_JSON_SCHEMA))
+
+
 # --- model answers --------------------------------------------------------------------
 
 
@@ -278,22 +319,15 @@ def fallback_tool_list(model_tools: Column, language: Column, topics: Column, re
     )
 
 
-def join_labels(accepted: DataFrame, validated: DataFrame) -> DataFrame:
-    """Accepted raw records with the accepted labels of their model answers.
+def label_records(accepted: DataFrame, model) -> DataFrame:
+    """Accepted records with the model's ``response`` or ``error``. The records'
+    fields travel with their prompts, so no join has to bring them back."""
+    return model.answer(with_prompts(accepted)).select(*accepted.columns, "response", "error")
 
-    ``validated`` is per record (``validate_responses`` over the model output),
-    keyed by (path, position); records whose answer was rejected drop out.
-    """
-    good = validated.where(F.col("reason").isNull()).select(
-        "path",
-        "position",
-        F.col("tools").alias("model_tools"),
-        "category",
-        "maturity",
-        "confidence",
-        "use_case",
-    )
-    return accepted.join(good, ["path", "position"])
+
+def accepted_labels(validated: DataFrame) -> DataFrame:
+    """Records whose answer passed ``validate_responses``, with its labels."""
+    return validated.where(F.col("reason").isNull()).withColumnRenamed("tools", "model_tools")
 
 
 def fallback_tools(labelled: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import SIGNAL_COLUMNS
@@ -11,22 +11,21 @@ from ..schemas import SIGNAL_COLUMNS
 def duplicate_signal_keys(signals: DataFrame) -> DataFrame:
     """(day, repo) pairs stored more than once, and whether all copies are equal.
 
-    Rows are first grouped by their whole value (arrays element by element,
-    NULLs equal, floats by value), then counted per key; both steps use partial
-    aggregation, so a heavily repeated key never gathers its rows in one task.
+    Rows are compared by a SHA-256 of all their values. Copies are equal if the
+    smallest and the largest digest of a key are, so one partial aggregation does,
+    no whole row is shuffled, and a heavily repeated key is a few rows per task.
     """
-    whole_row = F.struct(*[F.col(c) for c in SIGNAL_COLUMNS])
-    per_copy = signals.groupBy("scraped_date", "repo_name", whole_row.alias("row")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_key = per_copy.groupBy("scraped_date", "repo_name").agg(
-        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("variants")
+    # Adding zero turns a negative zero into the zero that it equals.
+    values = [(F.col(c) + F.lit(0).cast("float")).alias(c) if c == "confidence" else F.col(c) for c in SIGNAL_COLUMNS]
+    digest = F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+    per_key = signals.groupBy("scraped_date", "repo_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), (F.min(digest) == F.max(digest)).alias("identical")
     )
     return per_key.where(F.col("n_rows") > 1).select(
         "scraped_date",
         "repo_name",
         F.col("n_rows").cast("long").alias("n_rows"),
-        (F.col("variants") == 1).alias("identical"),
+        "identical",
     )
 
 
@@ -43,3 +42,22 @@ def rewritten_processed_days(files: DataFrame, signals: DataFrame) -> DataFrame:
     return per_day.join(done, "scraped_date", "left_semi").select(
         "scraped_date", F.col("rewritten_paths").cast("long").alias("rewritten_paths")
     )
+
+
+def compare_model_labels(signals: DataFrame, validated: DataFrame) -> DataFrame:
+    """How a new model's accepted labels differ from the stored ones, label by label.
+
+    Every stored row is paired with the answer of its day and repo; ``share`` is a
+    label pair's part of all pairs with that stored label (a NULL label is one too).
+    """
+    new = validated.where(F.col("reason").isNull()).select(
+        "scraped_date", "repo_name", F.struct("category", "maturity").alias("new")
+    )
+    fields = [
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("stored_value"), F.col(f"new.{f}").alias("new_value"))
+        for f in ("category", "maturity")
+    ]
+    pairs = signals.join(new, ["scraped_date", "repo_name"]).select(F.explode(F.array(*fields)).alias("pair"))
+    counts = pairs.groupBy("pair.field", "pair.stored_value", "pair.new_value").agg(F.count(F.lit(1)).alias("pairs"))
+    stored = Window.partitionBy("field", "stored_value")
+    return counts.withColumn("share", F.col("pairs") / F.sum("pairs").over(stored))

@@ -74,26 +74,27 @@ def radar_grid(categories: DataFrame, min_momentum: float = 0.0) -> DataFrame:
     """Dense maturity x category grid of category momentum, gaps filled with 0.0.
 
     The axes come from the rows that pass the threshold: a category or tier with
-    no surviving row is absent. Each surviving category fans out to the four
-    fixed tiers, and a semi-join with the (at most four) surviving tiers keeps
-    the axis; no cross join is needed.
+    no surviving row is absent. The scores are first gathered by category; the
+    window that numbers the categories and collects the surviving tiers then sees
+    one row per category label.
     """
-    alive = _surviving(categories, min_momentum).select("category", "maturity", "momentum_score")
-    tier_list = F.array(*[F.lit(t) for t in MATURITY_TIERS])
-    tiers = alive.where(F.col("maturity").isin(MATURITY_TIERS)).select("maturity").distinct()
-    cats = active_categories(alive).withColumnRenamed("pos", "category_pos")
-    grid = cats.select("category", "category_pos", F.explode(tier_list).alias("maturity")).join(
-        F.broadcast(tiers), "maturity", "left_semi"
-    )
-    cells = grid.join(alive, ["category", "maturity"], "left")
+    order = F.array(*[F.lit(t) for t in MATURITY_TIERS])
+    alive = _surviving(categories, min_momentum).where(F.col("category").isNotNull())
+    known = F.when(F.col("maturity").isin(MATURITY_TIERS), F.struct("maturity", "momentum_score"))
+    by_category = alive.groupBy("category").agg(F.map_from_entries(F.collect_list(known)).alias("scores"))
+    everywhere = F.collect_list(F.map_keys("scores")).over(Window.partitionBy())
+    cells = by_category.select(
+        "category",
+        "scores",
+        (F.row_number().over(Window.orderBy("category")) - 1).alias("category_pos"),
+        F.array_distinct(F.flatten(everywhere)).alias("tiers"),
+    ).withColumn("maturity", F.explode("tiers"))
     return cells.select(
         "maturity",
         "category",
-        F.coalesce(F.col("momentum_score"), F.lit(0.0)).alias("momentum_score"),
+        F.coalesce(F.try_element_at("scores", F.col("maturity")), F.lit(0.0)).alias("momentum_score"),
         F.col("category_pos").cast("int").alias("category_pos"),
-        (F.array_position(F.array(*[F.lit(t) for t in MATURITY_TIERS]), F.col("maturity")) - 1)
-        .cast("int")
-        .alias("tier_pos"),
+        (F.array_position(order, F.col("maturity")) - 1).cast("int").alias("tier_pos"),
     )
 
 

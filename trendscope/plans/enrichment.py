@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import enrich
-from ..operators.model import extract_signals, stage_answers
-from ..session import run_folder
+from ..operators.model import ANSWER_COLUMNS, stage_answers
+from ..session import run_folder, stage
 from ..sources import signals as sig
 from ..sources.snapshot_files import STATUS_CORRUPT, for_days, latest_files, latest_versions, parse_files
 
@@ -67,77 +67,43 @@ def workable_days(files: DataFrame, signals: DataFrame, force: bool = False, onl
     return pending.join(quarantined_days(files, pending), "scraped_date", "left_anti")
 
 
-@dataclass
-class EnrichmentPlan:
-    """The lazy frames of one enrichment run over ``days``."""
-
-    days: DataFrame
-    conformed: DataFrame
-    prompts: DataFrame
-    answers: DataFrame
-    validated: DataFrame
-    labelled: DataFrame
-    signals: DataFrame
-
-    def raw_rejects(self) -> DataFrame:
-        return self.conformed.where(F.col("error").isNotNull())
+def enriched_rows(conformed: DataFrame, model) -> DataFrame:
+    """The signal rows that ``model`` gives for the accepted records of ``conformed``."""
+    answers = enrich.label_records(enrich.accepted_raw(conformed), model)
+    return enrich.assemble_signals(enrich.accepted_labels(enrich.validate_responses(answers)))
 
-    def response_rejects(self) -> DataFrame:
-        return self.validated.where(F.col("reason").isNotNull())
 
-    def report(self) -> DataFrame:
-        return enrichment_report(self.days, self.conformed, self.signals)
+def enrichment_report(days: DataFrame, conformed: DataFrame, validated: DataFrame) -> DataFrame:
+    """Per day: repos (accepted records), rejects, rows written, failures; plus a
+    totals row with a NULL day. Days without records show zeros.
 
+    ``validated`` holds the checked answers of the accepted records. Every outcome
+    counts for its day and for the total, in a single aggregation."""
 
-def plan_enrichment(files: DataFrame, days: DataFrame, model, answers: DataFrame | None = None) -> EnrichmentPlan:
-    """Lazy enrichment of the dated files of ``days`` with ``model``.
+    def outcomes(rows: DataFrame, repos, rejects, written) -> DataFrame:
+        counts = (F.lit(c).cast("long").alias(n) for c, n in ((repos, "repos"), (rejects, "rejects"), (written, "written")))
+        return rows.select(F.explode(F.array("scraped_date", F.lit(None).cast("date"))).alias("scraped_date"), *counts)
 
-    ``answers`` may hold already staged model output for these records.
-    """
-    day_files = files.where(F.col("dated")).join(days.select("scraped_date"), "scraped_date", "left_semi")
-    conformed = enrich.conform_raw(day_files)
-    accepted = enrich.accepted_raw(conformed)
-    prompts = enrich.render_prompts(accepted)
-    if answers is None:
-        answers = extract_signals(prompts, model)
-    validated = enrich.validate_responses(answers)
-    labelled = enrich.join_labels(accepted, validated)
-    return EnrichmentPlan(
-        days=days,
-        conformed=conformed,
-        prompts=prompts,
-        answers=answers,
-        validated=validated,
-        labelled=labelled,
-        signals=enrich.assemble_signals(labelled),
+    total = days.sparkSession.createDataFrame([(None,)], "scraped_date date")
+    counted = (
+        outcomes(days.select("scraped_date").unionAll(total), 0, 0, 0)
+        .unionAll(outcomes(conformed.where(F.col("error").isNotNull()), 0, 1, 0))
+        .unionAll(outcomes(validated, 1, 0, F.col("reason").isNull()))
     )
+    sums = counted.groupBy("scraped_date").agg(*(F.sum(c).alias(c) for c in ("repos", "rejects", "written")))
+    return sums.withColumn("failures", F.col("repos") - F.col("written"))
 
 
-def enrichment_report(days: DataFrame, conformed: DataFrame, new_signals: DataFrame) -> DataFrame:
-    """Per day: repos (accepted records), rejects, rows written, failures; plus a
-    totals row with a NULL day. Days without records show zeros."""
-    records = conformed.groupBy("scraped_date").agg(
-        F.count_if(F.col("error").isNull()).alias("repos"),
-        F.count_if(F.col("error").isNotNull()).alias("rejects"),
-    )
-    written = new_signals.groupBy("scraped_date").agg(F.count(F.lit(1)).alias("written"))
-    per_day = (
-        days.select("scraped_date")
-        .join(records, "scraped_date", "left")
-        .join(written, "scraped_date", "left")
-        .select(
-            "scraped_date",
-            F.coalesce("repos", F.lit(0)).cast("long").alias("repos"),
-            F.coalesce("rejects", F.lit(0)).cast("long").alias("rejects"),
-            F.coalesce("written", F.lit(0)).cast("long").alias("written"),
-        )
-    )
-    per_day = per_day.withColumn("failures", F.col("repos") - F.col("written"))
-    totals = per_day.agg(
-        F.lit(None).cast("date").alias("scraped_date"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("repos", "rejects", "written", "failures")],
-    )
-    return per_day.unionByName(totals)
+def expected_report(snapshot_files: DataFrame, signals: DataFrame, model) -> DataFrame:
+    """The report that a run would give, without changing any table."""
+    pending = pending_days(latest_versions(snapshot_files), signals)
+    files = latest_files(snapshot_files).join(pending.select("scraped_date"), "scraped_date", "left_semi")
+    parsed = stage(enrich.conform_files(files))
+    held = parsed.where(F.col("file_status") == STATUS_CORRUPT).select("scraped_date").distinct()
+    days = pending.join(held, "scraped_date", "left_anti")
+    conformed = enrich.ok_records(parsed).join(held, "scraped_date", "left_anti")
+    answers = enrich.label_records(enrich.accepted_raw(conformed), model)
+    return enrichment_report(days, conformed, enrich.validate_responses(answers))
 
 
 @dataclass
@@ -162,6 +128,16 @@ def _corrupt_files(files: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == STATUS_CORRUPT).select("path", "scraped_date", "dated", "versions")
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def response_rejects(validated: DataFrame) -> DataFrame:
+    """Quarantine of the records whose answer raised or failed validation."""
+    return validated.where(F.col("reason").isNotNull()).select(*ANSWER_COLUMNS, "reason")
+
+
 def run_enrichment(
     spark: SparkSession,
     snapshot_files: DataFrame,
@@ -186,34 +162,50 @@ def run_enrichment(
     pending_list = sorted(r["scraped_date"] for r in pending.collect())
     if not pending_list:
         return EnrichmentRun([], [], False, signals, corrupt_files=_corrupt_files(latest_files(snapshot_files)))
-    # only the pending days' files are read with their bodies from here on
+    # Only the pending days' files are read with their bodies, and parsed once.
+    folder = run_folder(spark, "enrichment")
     files = latest_files(for_days(snapshot_files, pending_list))
-    held = sorted(r["scraped_date"] for r in quarantined_days(files).collect())
+    parsed = _written(enrich.conform_files(files), f"{folder}/records")
+    broken = parsed.where(F.col("file_status") == STATUS_CORRUPT).select("path", "scraped_date")
+    held = sorted({r["scraped_date"] for r in broken.select("scraped_date").distinct().collect()})
     todo = [d for d in pending_list if d not in set(held)]
-    corrupt = _corrupt_files(files)
+    corrupt = versions.join(broken.select("path"), "path", "left_semi").select("path", "scraped_date", "dated", "versions")
     if not todo:
         return EnrichmentRun([], held, False, signals, corrupt_files=corrupt)
 
-    stage = run_folder(spark, "enrichment")
-    days = spark.createDataFrame([(d,) for d in sorted(todo)], "scraped_date date")
-    plan = plan_enrichment(files, days, model)
-    answers = stage_answers(plan.answers, f"{stage}/answers")
-    plan = plan_enrichment(files, days, model, answers=answers)
-    conformed_path = f"{stage}/records"
-    plan.conformed.write.parquet(conformed_path)
-    conformed = spark.read.parquet(conformed_path)
-    new_rows_path = f"{stage}/signals"
-    plan.signals.write.parquet(new_rows_path)
-    new_rows = spark.read.schema(sig.SIGNAL_SCHEMA).parquet(new_rows_path)
+    days = spark.createDataFrame([(d,) for d in todo], "scraped_date date")
+    conformed = enrich.ok_records(parsed).where(F.col("scraped_date").isin(todo))
+    answers = stage_answers(enrich.label_records(enrich.accepted_raw(conformed), model), f"{folder}/answers")
+    validated = enrich.validate_responses(answers)
+    new_rows = _written(enrich.assemble_signals(enrich.accepted_labels(validated)), f"{folder}/signals")
     written = sig.replace_days(new_rows, signals_path, todo, staged=True)
     return EnrichmentRun(
         processed_days=sorted(todo),
         quarantined_days=sorted(held),
         model_built=True,
         signals=sig.read_signals(spark, signals_path),
-        report=enrichment_report(days, conformed, new_rows),
+        report=enrichment_report(days, conformed, validated),
         raw_rejects=conformed.where(F.col("error").isNotNull()),
-        response_rejects=answers.transform(enrich.validate_responses).where(F.col("reason").isNotNull()),
+        response_rejects=response_rejects(validated),
         corrupt_files=corrupt,
         written=written,
     )
+
+
+def complete_processed_days(spark: SparkSession, snapshot_files: DataFrame, model, signals_path: str) -> DataFrame:
+    """Add the repos that earlier runs failed to label to the days already stored.
+
+    Only records whose (day, repo) has no stored row go to ``model``; their new rows
+    are appended, so stored rows stay as they are and a second run adds nothing that
+    the first one could label. A corrupt file doesn't hold back its day's other files.
+    Returns the records that failed again, with the reason."""
+    stored = sig.read_signals(spark, signals_path).select("scraped_date", "repo_name")
+    done = [r["scraped_date"] for r in sig.processed_dates(stored).collect()]
+    folder = run_folder(spark, "completion")
+    accepted = enrich.accepted_raw(enrich.conform_raw(latest_files(for_days(snapshot_files, done))))
+    missing = accepted.join(stored.distinct(), ["scraped_date", "repo_name"], "left_anti")
+    answers = stage_answers(enrich.label_records(missing, model), f"{folder}/answers")
+    validated = enrich.validate_responses(answers)
+    new_rows = enrich.assemble_signals(enrich.accepted_labels(validated))
+    new_rows.hint("rebalance", "scraped_date").write.mode("append").partitionBy("scraped_date").parquet(signals_path)
+    return response_rejects(validated)

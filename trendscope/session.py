@@ -23,25 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def has_checkpoint_folder(spark: SparkSession) -> bool:
-    """Whether the session names a checkpoint folder (adopting ``spark.checkpoint.dir``)."""
-    if spark.sparkContext.getCheckpointDir():
-        return True
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return True
-    return False
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the session's checkpoint folder, so it is computed once
-    and later steps (and task retries after a lost executor) read the stored copy.
-    Without a configured folder the frame is returned as it is: results are the
-    same, it is only recomputed by each consumer."""
-    if has_checkpoint_folder(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    and later steps (and task retries after a lost executor) read the stored copy."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

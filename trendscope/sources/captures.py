@@ -92,16 +92,21 @@ def listing_cards(responses: DataFrame, staged: bool = True) -> DataFrame:
 
 
 def extract_listings(cards: DataFrame) -> DataFrame:
-    """One row per card with a title link: identity, description, language, counts.
+    """One row per card with a title link: identity, description, language, counts."""
+    return card_fields(cards.where(F.col("has_link"))).drop("has_link")
+
+
+def card_fields(cards: DataFrame) -> DataFrame:
+    """The raw record fields of every card, with or without a title link.
 
     A daily star count too large for an integer is NULL rather than failing the job.
     """
-    kept = cards.where(F.col("has_link"))
-    return kept.select(
+    return cards.select(
         "scraped_date",
         "page",
         "card",
         "position",
+        "has_link",
         strip_all_whitespace(F.col("raw_name")).alias("repo_name"),
         absolute_url(F.col("href"), SITE_ROOT).alias("url"),
         "description",
@@ -224,7 +229,8 @@ def extract_topics(responses: DataFrame) -> DataFrame:
 
 def fetch_failures(captures: DataFrame) -> DataFrame:
     """Per (day, kind): responses, failed responses, and superseded captures."""
-    responses = latest_responses(captures)
+    latest = F.max_by("status", F.struct("fetched_at", "capture_id"))
+    responses = captures.groupBy(*RESPONSE_KEY).agg(latest.alias("status"), F.count(F.lit(1)).alias("captures"))
     return responses.groupBy("scraped_date", "kind").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("status") != 200).alias("failed"),

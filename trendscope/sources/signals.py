@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..schemas import SIGNAL_COLUMNS, SIGNAL_SCHEMA
-from ..session import has_checkpoint_folder
+from ..session import stage
 
 
 def empty_signals(spark: SparkSession) -> DataFrame:
@@ -78,7 +78,7 @@ def replace_days(new_rows: DataFrame, path: str, days, staged: bool = False) ->
         return 0
     rows = conform_signals(new_rows)
     if not staged:
-        rows = _stage(rows)
+        rows = stage(rows)
     counts = rows.groupBy("scraped_date").agg(F.count(F.lit(1)).alias("n"))
     per_day = {r["scraped_date"]: r["n"] for r in counts.collect()}
     if any(day is None or day not in days for day in per_day):
@@ -98,13 +98,6 @@ def replace_days(new_rows: DataFrame, path: str, days, staged: bool = False) ->
     return int(sum(per_day.values()))
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Cut lineage to the table being replaced by checkpointing to the shared folder."""
-    if not has_checkpoint_folder(df.sparkSession):
-        raise RuntimeError("replace_days needs a checkpoint folder: set spark.checkpoint.dir")
-    return df.checkpoint(eager=True)
-
-
 def partition_exists(spark: SparkSession, path: str, day: dt.date) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/scraped_date={day.isoformat()}")
 

@@ -3,14 +3,15 @@
 Files land as ``raw/<collector>/<yyyy-MM-dd>.json``; a file may be rewritten
 later under the same path. The table form used here has one row per landed
 version (``file_id``, ``path``, ``modified_at``, ``body``). Bodies are parsed
-with Spark's variant type, which keeps the array order, tells an empty array
+into one variant per record, which keeps the array order, tells an empty array
 (``[]``) from a corrupt file, and keeps each record's JSON types so the record
-schema can be enforced later without a second parse.
+schema can be enforced later without a second parse. Only a single record is
+bound by the size limit of a variant, never a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.files import day_from_path, is_json_path
@@ -20,6 +21,25 @@ STATUS_EMPTY = "empty"
 STATUS_CORRUPT = "corrupt"
 
 
+def files_from_text(text: DataFrame, folder: str) -> DataFrame:
+    """Whole-file ``text`` rows read below ``folder`` as file_id, path (relative
+    to the folder), modified_at and body."""
+    root = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
+    full = F.col("_metadata.file_path")
+    return text.select(
+        F.xxhash64(full).alias("file_id"),
+        F.substring_index(full, root + "/", -1).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``.json`` file below ``folder``, subfolders included, as raw file rows."""
+    text = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return files_from_text(text, folder)
+
+
 def latest_versions(snapshot_files: DataFrame) -> DataFrame:
     """The current version of every ``.json`` path, without its body.
 
@@ -94,8 +114,13 @@ def snapshot_dates(files: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``records`` (array<variant>, NULL unless the body is a JSON array) and ``status``."""
-    records = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    """Add ``records`` (array<variant>, NULL unless the body is a JSON array) and ``status``.
+
+    A record that repeats a key can't become a variant. The array is then split
+    into its records' texts, so that only this record is NULL, not its whole file.
+    """
+    apart = F.transform(F.from_json("body", "array<string>"), lambda record: F.try_parse_json(record))
+    records = F.coalesce(F.from_json("body", "array<variant>"), apart)
     status = (
         F.when(records.isNull(), F.lit(STATUS_CORRUPT))
         .when(F.size(records) == 0, F.lit(STATUS_EMPTY))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.files import day_from_path
 from ..plans.enrichment import run_enrichment
 from ..sources.signals import path_exists
-from ..sources.snapshot_files import read_snapshots
+from ..sources.snapshot_files import files_from_text, read_snapshots
 
 FILE_COLUMNS = ["file_id", "path", "modified_at", "body"]
 STAGED_SCHEMA = "file_id bigint, path string, modified_at timestamp, body string, batch int, scraped_date date"
@@ -46,16 +46,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.load(landing_dir)
-    root = landing_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
-    full = F.col("_metadata.file_path")
-    relative = F.substring_index(full, root + "/", -1)
-    return raw.select(
-        F.xxhash64(full).alias("file_id"),
-        relative.alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+    return files_from_text(reader.load(landing_dir), landing_dir)
 
 
 def _as_files(df: DataFrame) -> DataFrame:
