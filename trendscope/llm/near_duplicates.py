@@ -7,8 +7,8 @@ that hash to each bit. The ones in the XOR of two sketches estimate high similar
 precisely, so few candidates remain whose full shingle sets have to be compared.
 
 Candidates are found without listing the pairs within a bucket. First every class
-meets one member of each of its buckets, chosen at random, and links to those most
-similar. Then only members of one bucket that are still in different groups meet; as a
+meets one member of each of its buckets, the first in a random order, and links to
+those most similar. Then only members of one bucket that are still in different groups meet; as a
 group of copies may have many relatives just below the threshold, finer sketches of
 these members decide which of them to compare in full.
 
@@ -34,9 +34,12 @@ from .staging import staged
 BANDS, ROWS = 38, 5
 SAMPLES = BANDS * ROWS
 # Samples and 64-bit words of the first sketch and of the finer one.
-COARSE, FINE = (SAMPLES, 16), (2048, 64)
+COARSE, FINE = (SAMPLES, 16), (4096, 128)
 # Of the up to one class per band that a class meets first, it is compared in full with so many.
 NEAREST = 6
+# Bands share so many orders by which buckets choose that member: one of a large group's
+# members comes first in most of its buckets, so its classes meet few others, not one a band.
+ORDERS = 8
 # How many standard deviations a sketch's estimate may lie below the threshold.
 SLACK = 4.5
 
@@ -199,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     chosen = sketched.join(classes.withColumnRenamed("a", "doc_id"), [*same, "doc_id"]).dropDuplicates(["doc_id"])
     members = chosen.select(F.col("doc_id").alias("id"), "n_shingles", "odd", F.posexplode("bands").alias("band", "bucket"))
 
-    # One member of each bucket, chosen by a hash that differs from band to band.
-    draw = F.struct(F.xxhash64("id", "band").alias("draw"), F.col("id").alias("id"))
+    # One member of each bucket, the first by one of a few orders.
+    draw = F.struct(F.xxhash64("id", F.col("band") % ORDERS).alias("draw"), F.col("id").alias("id"))
     pivots = members.groupBy("band", "bucket").agg(F.min(draw).alias("pivot"), F.count("*").alias("n")).where("n > 1")
     crowded = staged(members.join(pivots, ["band", "bucket"]).select("band", "bucket", "id", F.col("pivot.id").alias("pivot")), "buckets")
     sizes = staged(chosen.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "n_shingles", "odd", "bands"), "odd-sketches")
