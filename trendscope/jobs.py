@@ -17,6 +17,7 @@ from .operators import collect, enrich, quality, trends, views
 from .operators import model as model_ops
 from .operators import momentum as mom
 from .operators.model import RecordedModel
+from .plans import cycle
 from .plans import dashboard as dash
 from .plans import enrichment as enr
 from .sources import captures as cap
@@ -407,14 +408,8 @@ def limit_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("scraped_date", "position", "repo_name")
 
 
-def _detailed(spark: SparkSession, tables_dir: str, limit: int) -> DataFrame:
-    responses = _responses(spark, tables_dir)
-    kept = collect.limit_snapshot(_entries(spark, tables_dir), limit)
-    return collect.attach_details(kept, cap.extract_topics(responses), cap.decode_readmes(responses))
-
-
 def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _detailed(spark, tables_dir, BUILD_LIMIT).select(
+    return cycle.detailed_entries(read_table(spark, tables_dir, "captures"), BUILD_LIMIT).select(
         "scraped_date", "position", "repo_name", "topics", "readme_snippet"
     )
 
@@ -447,11 +442,8 @@ def export_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured responses -> finished raw snapshots for every captured day."""
-    detailed = _detailed(spark, tables_dir, BUILD_LIMIT)
-    days = read_table(spark, tables_dir, "captures").select("scraped_date").distinct()
-    out = run_folder(spark, "built-snapshots")
-    stable.write_snapshot_table(collect.snapshot_rows(detailed), out, days)
-    return stable.read_snapshot_table(spark, out)
+    captures = read_table(spark, tables_dir, "captures")
+    return cycle.build_snapshots(spark, captures, run_folder(spark, "built-snapshots"), BUILD_LIMIT)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,13 @@ class EnrichmentRun:
     written: int = 0
     notes: list[str] = field(default_factory=list)
 
+    def store_outcome(self, folder: str) -> None:
+        """Append the report, corrupt files and rejects to tables of those names in ``folder``."""
+        for name in ("report", "corrupt_files", "raw_rejects", "response_rejects"):
+            rows = getattr(self, name)
+            if rows is not None:
+                rows.write.mode("append").parquet(f"{folder}/{name}")
+
 
 def _corrupt_files(files: DataFrame) -> DataFrame:
     """Corrupt current dated files."""
@@ -173,21 +180,42 @@ def run_enrichment(
     if not todo:
         return EnrichmentRun([], held, False, signals, corrupt_files=corrupt)
 
-    days = spark.createDataFrame([(d,) for d in todo], "scraped_date date")
     conformed = enrich.ok_records(parsed).where(F.col("scraped_date").isin(todo))
+    run = _store_days(conformed, todo, model, signals_path, folder)
+    run.quarantined_days, run.corrupt_files = held, corrupt
+    return run
+
+
+def enrich_snapshots(spark: SparkSession, snapshots: DataFrame, model, signals_path: str) -> EnrichmentRun:
+    """Enrich the days of a snapshot table that the table at ``signals_path`` lacks.
+
+    Its records have passed the raw schema already, so none is rejected."""
+    signals = sig.read_signals(spark, signals_path)
+    pending = snapshots.select("scraped_date").distinct().join(sig.processed_dates(signals), "scraped_date", "left_anti")
+    todo = sorted(r["scraped_date"] for r in pending.collect())
+    if not todo:
+        return EnrichmentRun([], [], False, signals)
+    no_text = F.lit(None).cast("string")
+    records = snapshots.where(F.col("scraped_date").isin(todo)).withColumns({"path": no_text, "error": no_text})
+    return _store_days(records, todo, model, signals_path, run_folder(spark, "enrichment"))
+
+
+def _store_days(conformed: DataFrame, todo: list[dt.date], model, signals_path: str, folder: str) -> EnrichmentRun:
+    """Label the accepted records and replace the days ``todo`` with the resulting rows."""
+    spark = conformed.sparkSession
+    days = spark.createDataFrame([(d,) for d in todo], "scraped_date date")
     answers = stage_answers(enrich.label_records(enrich.accepted_raw(conformed), model), f"{folder}/answers")
     validated = enrich.validate_responses(answers)
     new_rows = _written(enrich.assemble_signals(enrich.accepted_labels(validated)), f"{folder}/signals")
     written = sig.replace_days(new_rows, signals_path, todo, staged=True)
     return EnrichmentRun(
-        processed_days=sorted(todo),
-        quarantined_days=sorted(held),
+        processed_days=todo,
+        quarantined_days=[],
         model_built=True,
         signals=sig.read_signals(spark, signals_path),
         report=enrichment_report(days, conformed, validated),
         raw_rejects=conformed.where(F.col("error").isNotNull()),
         response_rejects=response_rejects(validated),
-        corrupt_files=corrupt,
         written=written,
     )
 

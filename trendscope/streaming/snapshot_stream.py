@@ -87,8 +87,8 @@ def enrich_stream(
 ) -> None:
     """The process-what-is-new cycle as a restartable stream (``availableNow``).
 
-    Corrupt files and rejected records and answers of each run are appended to
-    tables of those names in ``staging_dir``."""
+    The report, corrupt files and rejected records and answers of each run are
+    appended to tables of those names in ``staging_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = _as_files(batch)
@@ -110,8 +110,4 @@ def enrich_stream(
     if not path_exists(spark, f"{staging_dir}/files"):
         return
     staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging_dir}/files").select(*FILE_COLUMNS)
-    run = run_enrichment(spark, staged, model, signals_path)
-    for name in ("corrupt_files", "raw_rejects", "response_rejects"):
-        rejects = getattr(run, name)
-        if rejects is not None:
-            rejects.write.mode("append").parquet(f"{staging_dir}/{name}")
+    run_enrichment(spark, staged, model, signals_path).store_outcome(staging_dir)
