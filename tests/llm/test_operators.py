@@ -24,6 +24,39 @@ def test_secrets():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("plain: words = here") == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        'db_pwd: str = "@"',
+        "dbPwd: string | null = '@'",
+        'db_pwd: Optional[str]="@"',
+        "const DB_PWD: &'static str = \"@\";",
+        'var dbPwd string = "@"',
+        'char db_pwd[32] = "@";',
+        'note: db_pwd = "@"',
+        'db_pwd = "@\\"\\\\x"',
+        "db_pwd" + " " * 40 + '= "@"',
+        "db_pwd =\n    '@'",
+        'db_pwd = "ab" +\n    "@"',
+        'db_pwd = "ab"\n    + "@"',
+        "db_pwd = " + '"ab" + ' * 30 + '"@"',
+        'part: str = "@"\ndb_pwd: str = part',
+        "db_pwd: @=\n",
+    ],
+)
+def test_secrets_in_all_forms_of_assignment(text):
+    # The secret is made up for the test.
+    assert "s3cr3tV4lue99" not in secret_scan.redact(text.replace("@", "s3cr3tV4lue99"))
+
+
+def test_assignments_without_secrets():
+    # The values are made up for the test.
+    for text in ('title: str = "hello-world-1234"\ndb_pwd: str', 'db_pwd != "hello-world-1234"', 'db_pwd = ""\n+title2 = "hello-world-1234"'):
+        assert secret_scan.find_secrets(text) == []
+    doubled = 'a0 = "s3cr3tV4lue99"\n' + "".join(f"a{i + 1} = a{i} + a{i}\n" for i in range(60)) + "db_pwd = a60"
+    assert [doubled[a:b] for _, a, b in secret_scan.find_secrets(doubled)] == ["s3cr3tV4lue99"]
+
+
 def test_license_templates():
     notice = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     templates = [licenses.compile_template(*t) for t in licenses.NOTICES]

@@ -1,8 +1,8 @@
 """Find secrets in source code, configuration and prose.
 
 Fixed patterns find credentials by their shape. A small lexer then reads
-assignments (``name = "literal"``, ``name: value``, ``"name" => "a" + b``) into
-name-literal pairs, carries constants through later assignments, and scores each
+assignments (``name = "literal"``, ``name: value``, ``name: type = "literal"``,
+``"name" => "a" + b``) into name-literal pairs, carries constants through later assignments, and scores each
 literal by how sensitive the name is that it ends up in. ``dsn_part = "s3cr3t..."``
 followed by ``db_password = dsn_part`` reports the literal where it was written.
 
@@ -40,9 +40,24 @@ MIN_LITERAL = 8
 MIN_SCORE = 0.6
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
-_NAME_BEFORE = re.compile(r"([A-Za-z_$][\w$.-]{0,80})[\"'\]]?[ \t]{0,8}$", re.ASCII)
-_VALUE = re.compile(r"""[ \t]*(?:"([^"\\\n]*)"|'([^'\\\n]*)'|`([^`\\\n]*)`|([A-Za-z0-9_$+/.=~-]+))""")
-_PLUS = re.compile(r"[ \t]*\+(?=[ \t]*[\"'`A-Za-z_$])")
+_NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_$.-")
+# What may follow a name: a closing quote or bracket, an array's size, a mark for optional names.
+_NAME_END = re.compile(r"""(?:\[\d*\]|["'`]?\]?\??)\Z""", re.ASCII)
+_TYPE_NAME = r"""["']?[&*]*(?:'\w++[ \t]++)?(?:(?:mut|const|readonly)[ \t]++)?[A-Za-z_](?:\w|\.|::)*+(?>\[(?:[^=\n:;{}()]|::)*\]|<(?:[^=\n:;{}()]|::)*>)?[?!"']?"""
+# The type in ``name: type = value``. Without a blank before ``=`` a quote must follow, as ``=`` may end encoded data.
+_TYPE = re.compile(
+    rf"""[ \t]*+{_TYPE_NAME}(?:[ \t]*+[|&][ \t]*+{_TYPE_NAME})*+(?:[ \t]++(?P<a>:?=)(?![=>])|(?P<b>:?=)(?=[ \t]*+[A-Za-z]{{0,2}}["'`]))""",
+    re.ASCII,
+)
+# Types that are never names of constants.
+TEXT_TYPES = {"str", "string", "String", "bytes", "char", "text", "Text", "any", "Any", "object", "Object", "None", "null", "undefined"}
+_QUOTED = r"""[A-Za-z]{0,2}(?:"((?:[^"\\\n]|\\[\s\S])*+)"|'((?:[^'\\\n]|\\[\s\S])*+)'|`((?:[^`\\\n]|\\[\s\S])*+)`)"""
+_BARE = r"[ \t]*+([A-Za-z0-9_$+/.=~-]+)"
+_VALUE = re.compile(rf"[ \t]*+{_QUOTED}|{_BARE}")
+# After ``=`` or ``+`` a quoted literal may stand on the next line.
+_VALUE_BELOW = re.compile(rf"\s*+{_QUOTED}|{_BARE}")
+# A sum may break its line on either side of ``+``; one in the first column marks an added line of a diff.
+_PLUS = re.compile(r"(?:\s*[ \t])?\+\s*+(?=[\"'`A-Za-z_$])")
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 
@@ -63,44 +78,69 @@ def literal_weight(value: str) -> float:
     return 0.5 + 0.5 * min(1.0, entropy / 3.5)
 
 
-def _assigned(text: str, position: int, constants: dict) -> tuple[list, int]:
-    """The literals that make up the value at ``position``, and where it ends.
-    Known names stand for the literals they hold; ``+`` joins operands."""
-    parts: list[tuple[str, int, int]] = []
-    while match := _VALUE.match(text, position):
+def _name_before(text: str, end: int, blanks: str = " \t\r\n") -> tuple[str, int]:
+    """The name that ends at ``end``, before any run of ``blanks``, and where it starts."""
+    while end and text[end - 1] in blanks:
+        end -= 1
+    end = _NAME_END.search(text, max(0, end - 12), end).start()
+    start = end
+    while start and text[start - 1] in _NAME_CHARS:
+        start -= 1
+    while start < end and text[start] in "0123456789.-":
+        start += 1
+    return text[start:end], start
+
+
+def _assigned(text: str, position: int, constants: dict, below: bool) -> tuple[dict, int]:
+    """The literals that make up the value at ``position``, as a text by span, and where
+    it ends. Known names stand for the literals they hold; ``+`` joins operands. A
+    literal that occurs repeatedly in a sum counts once."""
+    parts: dict[tuple[int, int], str] = {}
+    while match := (_VALUE_BELOW if below else _VALUE).match(text, position):
         group, position = match.lastindex, match.end()
         value, bare = match.group(group), group == 4
         if bare and value in constants:
-            parts += constants[value]
+            parts.update(constants[value])
         elif not bare or any(c.isdigit() for c in value):
-            parts.append((value, match.start(group), match.end(group)))
+            parts[match.span(group)] = value
         plus = _PLUS.match(text, position)
-        if not plus or len(parts) > 16:
+        if not plus:
             break
-        position = plus.end()
+        position, below = plus.end(), True
     return parts, position
 
 
 def lexed_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that end up in sensitively named targets."""
-    constants: dict[str, list] = {}
+    constants: dict[str, dict] = {}
     found: set[tuple[int, int]] = set()
     done = 0
     for operator in _OPERATOR.finditer(text):
         start = operator.start()
         if start < done:
             continue
-        name = _NAME_BEFORE.search(text, max(0, start - 96), start)
+        name, begin = _name_before(text, start)
         if not name:
             continue
-        parts, end = _assigned(text, operator.end(), constants)
+        names, parts = [name], {}
+        if operator[0] == ":" and (typed := _TYPE.match(text, operator.end())):
+            parts, end = _assigned(text, typed.end(), constants, True)
+            # In ``note: name = value`` what looks like a type is the name.
+            inner = _name_before(text, typed.start(typed.lastgroup))[0]
+            if parts and inner and inner not in TEXT_TYPES:
+                names.append(inner)
+        elif name in TEXT_TYPES and (declared := _name_before(text, begin, " \t")[0]):
+            names.append(declared)
         if not parts:
-            constants.pop(name[1], None)
+            parts, end = _assigned(text, operator.end(), constants, operator[0] != ":")
+        if not parts:
+            constants.pop(name, None)
             continue
-        done, constants[name[1]] = end, parts
-        weight = name_weight(name[1])
-        if weight and weight * literal_weight("".join(p[0] for p in parts)) >= MIN_SCORE:
-            found.update((a, b) for _, a, b in parts if b > a)
+        done = end
+        constants.update(dict.fromkeys(names, parts))
+        weight = max(map(name_weight, names))
+        if weight and weight * literal_weight("".join(parts.values())) >= MIN_SCORE:
+            found.update((a, b) for a, b in parts if b > a)
     return sorted(found)
 
 
