@@ -71,6 +71,31 @@ def test_license_templates():
     assert ends == [4, 7, None]
 
 
+def test_usual_license_notices(spark):
+    wanted = {
+        "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc-4.0 notice",
+        "under a Creative Commons Attribution-Share Alike 3.0 Unported License": "cc-by-sa-3.0 notice",
+        "the terms of the Creative Commons Attribution License, which permits": "cc-by notice",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International (CC BY-NC-ND 4.0)": "cc-by-nc-nd-4.0 notice",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa-4.0 notice",
+        "License: CC-BY-4.0": "cc-by-4.0 name",
+        "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl-2.1 notice",
+        "GNU Affero General Public License, version 3": "agpl-3 notice",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3 notice",
+        "version 2 of the GNU General Public License": "gpl-2 notice",
+        "GNU GPL v3": "gpl-3 name",
+        "LGPLv2.1+": "lgpl-2.1 name",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0 notice",
+        "MPL-2.0": "mpl-2.0 name",
+        "Apache-2.0": "apache-2 name",
+        "the general public, a license to print money": "",
+    }
+    texts = spark.createDataFrame([(t,) for t in wanted], "text string")
+    rows = texts.select("text", licenses.license_matches(F.col("text"), phrases=[]).matches.alias("found")).collect()
+    found = {r.text: {f"{m.label} {m.source}" for m in r.found} for r in rows}
+    assert {t: w for t, w in wanted.items() if (w and w not in found[t]) or {m.split()[0] for m in found[t]} - {w.split(" ")[0]}} == {}
+
+
 def test_edit_distance_and_contaminations(spark):
     chance = random.Random(5)
     for _ in range(300):

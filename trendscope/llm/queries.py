@@ -49,7 +49,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or quoted in every document. The score is 1 for a full
     notice, one half where a licence is only named, else 0."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", licenses.license_matches(F.col("text")).alias("found"))
-    named = F.filter("found.matches", lambda m: ~m.notice)
+    named = F.filter("found.matches", lambda m: m.source == "phrase")
     starts = F.transform(named, lambda m: m.start)
 
     def labels(matches: Column) -> Column:
@@ -63,7 +63,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(starts).alias("last_word"),
         labels(named).alias("base_labels"),
         labels(F.col("found.matches")).alias("labels"),
-        F.when(F.exists("found.matches", lambda m: m.notice), 1.0).when(F.size(named) > 0, 0.5).otherwise(0.0).alias("score"),
+        F.when(F.exists("found.matches", lambda m: m.source == "notice"), 1.0).when(F.size("found.matches") > 0, 0.5).otherwise(0.0).alias("score"),
     )
 
 
