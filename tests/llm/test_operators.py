@@ -115,6 +115,26 @@ def test_edit_distance_and_contaminations(spark):
     assert decontamination.contaminations(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_few_words_or_without_spaces(spark):
+    items = {1: "水在标准大气压下的沸点是多少摄氏度？", 2: "日本で一番高い山は何ですか", 3: "ประเทศไทยมีกี่จังหวัด", 4: "Solve 3x+5=20", 5: "Name\nit", 6: "..."}
+    texts = {
+        10: f"问题：{items[1]}答案是一百。",
+        11: items[1].replace("标", "正"),
+        12: f"さて、{items[2]}？",
+        13: f"คำถาม {items[3]} ครับ",
+        14: "Algebra.\n\n  solve  3x+5=20. \nThen rest.",
+        15: "We solve 3x+5=20 here.\nSolve 3x-5=20",
+        16: "name it",
+        17: "Name\n\nit?\n...",
+        18: "水是多少",
+    }
+    docs, bench = (spark.createDataFrame(list(d.items()), f"{k} long, text string") for d, k in ((texts, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.contaminations(docs, bench).collect()}
+    assert found == {(10, 1, 0), (11, 1, 1), (12, 2, 0), (13, 3, 0), (14, 4, 0), (16, 5, 0), (17, 5, 0)}
+    ends = decontamination.ItemFinder(list(items.items()), 0.1).find(texts[14])
+    assert ends == {4: (0, 5)}
+
+
 def test_exact_search(spark):
     chance = np.random.default_rng(2)
     vectors = {i: chance.integers(-3, 4, 3).tolist() for i in range(120)}

@@ -5,8 +5,12 @@ item occurs with at most ``e`` edits, one piece must occur unchanged. One automa
 finds all pieces in a document, and the words around each hit are compared with the
 whole item by Myers' bit-parallel edit distance.
 
-Words are runs of letters and digits in lower case. Items of very few words occur
-anywhere by chance and are never reported, and a null text holds no item. Equal items are reported under each of their ids.
+Words are runs of letters and digits in lower case; in scripts without spaces between
+words, such as Chinese, Japanese and Thai, each character is a word. Items of very few
+words occur within sentences by chance, so they are reported only where they fill whole
+lines, unchanged but for case, blanks and a final stop or question mark. Items without
+words are never reported, and a null text holds no item. Equal items are reported under
+each of their ids.
 """
 
 from __future__ import annotations
@@ -20,16 +24,31 @@ from pyspark.sql import functions as F
 
 # Edits allowed in an item, as a share of its words.
 ERROR_RATE = 0.1
+# Items of fewer words are sought as whole lines.
 MIN_ITEM_WORDS = 5
 # Items are sought in groups of at most so many characters, which bounds the automaton.
 GROUP_CHARS = 20_000_000
 
 _BREAKS = re.compile(r"[\W_]+")
+# Thai, Lao, Burmese, Khmer, Tai scripts, Balinese, Javanese, Japanese and Chinese.
+_UNSPACED = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff])"
+)
 
 
 def words_line(text: str | None) -> str:
     """The words of a text between single spaces, with a space at either end."""
-    return f" {_BREAKS.sub(' ', (text or '').lower()).strip()} "
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return f" {_BREAKS.sub(' ', text).strip()} "
+
+
+def plain_line(text: str) -> str:
+    """A text in lower case with single blanks, without a final stop or question mark."""
+    text = " ".join(text.lower().split())
+    return text[:-1].rstrip() if text.endswith((".", "?", "。", "？")) else text
 
 
 @dataclass
@@ -77,13 +96,16 @@ class ItemFinder:
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         import ahocorasick
 
-        self.items, pieces = [], {}
+        self.items, self.short, pieces = [], {}, {}
         for item_id, text in items:
             words = words_line(text).split()
             if len(words) >= MIN_ITEM_WORDS:
                 self.items.append(Item(item_id, words, int(len(words) * error_rate)))
                 for first, piece in self.items[-1].pieces():
                     pieces.setdefault(piece, []).append((len(self.items) - 1, first))
+            elif words:
+                self.short.setdefault(plain_line(text), []).append(item_id)
+        self.longest_short = max(map(len, self.short), default=0)
         self.automaton = ahocorasick.Automaton()
         for piece, owners in pieces.items():
             self.automaton.add_word(piece, (len(piece), owners))
@@ -93,9 +115,10 @@ class ItemFinder:
     def find(self, text: str | None) -> dict[int, tuple[int, int]]:
         """Items that the text holds: by id, the fewest edits and the number of the
         word after the first place with so few."""
+        best = self.find_short(text) if self.short and text else {}
         if not self.items:
-            return {}
-        line, best, seen, words, counted, word = words_line(text), {}, set(), None, 0, 0
+            return best
+        line, seen, words, counted, word = words_line(text), set(), None, 0, 0
         for end, (length, owners) in self.automaton.iter(line):
             start = end - length + 1
             words = words or line.split()
@@ -114,6 +137,20 @@ class ItemFinder:
         return best
 
 
+    def find_short(self, text: str) -> dict[int, tuple[int, int]]:
+        """Short items that fill one or more whole lines, as ``find`` returns them."""
+        best: dict[int, tuple[int, int]] = {}
+        lines = [line for line in (" ".join(line.split()) for line in text.splitlines()) if line]
+        for first in range(len(lines)):
+            run, last = "", first
+            while last < len(lines) and len(run) <= self.longest_short:
+                run, last = f"{run} {lines[last]}" if run else lines[last], last + 1
+                for item_id in self.short.get(plain_line(run), ()):
+                    if item_id not in best:
+                        best[item_id] = (0, len(words_line("\n".join(lines[:last])).split()))
+        return best
+
+
 def item_groups(benchmark: DataFrame, group_chars: int = GROUP_CHARS):
     """The items (``item_id``, ``text``) in groups of bounded size, one at a time."""
     group, held = [], 0
