@@ -207,6 +207,10 @@ def test_language_switches():
         assert np.isclose(scores[np.arange(6), labels].sum() - 5 * (np.diff(labels) != 0).sum(), totals.max())
 
 
+def test_switch_between_two_languages_that_are_not_the_best_single_one():
+    assert languages.label_words(np.array([[0, 12, -100], [0, -100, 12]]), 12).tolist() == [1, 2]
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))

@@ -113,12 +113,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
 def label_words(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The best language of each word: highest total score less ``penalty`` a switch.
 
-    If no run of words gains more than ``penalty`` by leaving the best single
-    language, that language is optimal throughout and the search is skipped."""
+    If no run of words gains more than half of ``penalty`` by leaving the best single
+    language, that language is optimal throughout and the search is skipped: a path
+    with ``n`` switches has at most ``n`` + 1 such runs, which is 2 ``n`` or fewer."""
     best = int(scores.sum(0).argmax())
     gains = np.cumsum(scores - scores[:, [best]], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(gains, axis=0), 0)
-    if (gains - lowest).max(initial=0) <= penalty:
+    if (gains - lowest).max(initial=0) <= penalty / 2:
         return np.full(len(scores), best)
     rows = scores.tolist()
     total, before = rows[0], []
