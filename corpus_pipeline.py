@@ -22,8 +22,12 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that labelled documents have."""
+    """Drop documents without letters or in no language that labelled documents have.
+
+    If no document has a language label, all documents with letters stay."""
     model = languages.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(languages.language_of(F.col("text"), model).score >= MIN_LANGUAGE_SCORE)
 
 

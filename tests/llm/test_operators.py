@@ -228,6 +228,11 @@ def test_no_training_rows(spark):
     assert all(0 <= r.s <= 1 for r in docs.select(quality.quality_score(F.col("text"), ranks).alias("s")).collect())
 
 
+def test_documents_stay_if_none_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "12 !?"), (4, "水")], DOCS).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 4}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages_take_odd_documents(spark, odd, empty):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
