@@ -2,6 +2,7 @@
 
 All texts, credentials and benchmark items here are made up for the tests."""
 
+import math
 import os
 import random
 from collections import Counter
@@ -170,6 +171,23 @@ def test_near_duplicates(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("kind, slack", [(near_duplicates.COARSE, near_duplicates.LAST_SLACK), (near_duplicates.FINE, near_duplicates.SLACK)])
+def test_last_search_rejects_few_similar_pairs(kind, slack):
+    samples, bits, share = kind[0], 64 * kind[1], 0.2
+    most = int(samples * share + 9 * (samples * share * (1 - share)) ** 0.5)
+    ones, limit = np.arange(2 * most + 2), near_duplicates.most_different_bits(1 - share, kind, slack)
+    # The distribution of ones after each differing sample flips a bit in both sketches.
+    state, rejected = (ones == 0).astype(float), 0.0
+    for differing in range(most + 1):
+        log_ways = math.lgamma(samples + 1) - math.lgamma(differing + 1) - math.lgamma(samples - differing + 1)
+        chance = math.exp(log_ways + differing * math.log(share) + (samples - differing) * math.log(1 - share))
+        rejected += chance * state[limit + 1 :].sum()
+        for _ in range(2):
+            up, down = state * (1 - ones / bits), state * ones / bits
+            state = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    assert rejected < 1e-6
+
+
 def test_shards(spark, tmp_path):
     rows = [(i, "x" * (i % 50)) for i in range(300)] + [(1, None), (None, "x"), (7, "same"), (7, "same")]
     docs = spark.createDataFrame(rows, DOCS)

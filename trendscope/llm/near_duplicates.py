@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .staging import staged
 
-# 38 bands of 5 samples miss a pair of similarity 0.8 once in three million times.
+# 38 bands of 5 samples miss a pair of similarity 0.8 once in three million times; with
+# the pairs that the sketches reject, about one in a million is lost.
 BANDS, ROWS = 38, 5
 SAMPLES = BANDS * ROWS
 # Samples and 64-bit words of the first sketch and of the finer one.
@@ -42,6 +43,8 @@ NEAREST = 6
 ORDERS = 8
 # How many standard deviations a sketch's estimate may lie below the threshold.
 SLACK = 4.5
+# The same for the first sketch in the last search, where a rejected pair gets no other chance.
+LAST_SLACK = 5.5
 
 _SEED = 20_240_229
 _U = np.uint64
@@ -112,7 +115,7 @@ class Sketcher:
         return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
-def most_different_bits(similarity: float, kind: tuple[int, int]) -> int:
+def most_different_bits(similarity: float, kind: tuple[int, int], slack: float = SLACK) -> int:
     """The most ones to expect in the XOR of two odd sketches at ``similarity`` or more,
     given how much the samples and their collisions in the bitmap vary."""
     samples, size = kind[0], 64 * kind[1]
@@ -120,7 +123,7 @@ def most_different_bits(similarity: float, kind: tuple[int, int]) -> int:
     kept = (1 - 2 / size) ** differing
     sampling = kept * 2 * math.sqrt(samples * similarity * (1 - similarity))
     collisions = differing * math.sqrt(2 / size)
-    return math.ceil(size / 2 * (1 - kept) + SLACK * math.hypot(sampling, collisions))
+    return math.ceil(size / 2 * (1 - kept) + slack * math.hypot(sampling, collisions))
 
 
 def different_bits(left: str, right: str, kind: tuple[int, int]) -> Column:
@@ -239,7 +242,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # A pair that shares several buckets is compared in the first of them.
     first_shared = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) == F.col("band") + 1
     closer = different_bits("fine_a", "fine_b", FINE) <= most_different_bits(percent / 100, FINE)
-    across = left.where("label_a <> main").join(right.drop("main"), ["band", "bucket"]).where(apart & alike & close & first_shared & closer)
+    near = ones <= most_different_bits(percent / 100, COARSE, LAST_SLACK)
+    across = left.where("label_a <> main").join(right.drop("main"), ["band", "bucket"]).where(apart & alike & near & first_shared & closer)
     across = staged(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b"), "candidates")
     linked = confirmed(across.select("a", "b"), texts, words, percent).join(across, ["a", "b"])
     merged = connected_components(linked.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
