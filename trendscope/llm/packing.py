@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack as packed
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +25,66 @@ from pyspark.sql import functions as F
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 # Pieces of one length are ranked in groups of about this size.
-RANK_GROUP = 20_000
-# Words whose ids a task remembers, and the longest word worth remembering.
-CACHED_WORDS, CACHED_WORD_CHARS = 900_000, 48
+RANK_GROUP = 2_000
+# How many of the latest words a tokenizer remembers with their ids (up to twice as many
+# while it changes over), and the longest word worth remembering. This takes about 40 MB.
+CACHED_WORDS, CACHED_WORD_CHARS = 120_000, 48
 # A full stop or comma of its own after a letter or digit is tokenized by itself anyway.
 _LONE_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
+# Words that no tokenizer of this kind changes or splits before merging.
+_PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
+# Byte-level models write each byte as a character: itself if printable, else one from 256 on.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(_UNPRINTED)}
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop case and white space and never merge across white space
-    or between letters and punctuation, a text's ids are those of its words in a row,
-    so each distinct word is encoded only once."""
+    For byte-level tokenizers that drop case and white space and never merge across white
+    space or between letters and punctuation, a text's ids are those of its words in a row,
+    so a word seen recently isn't encoded again."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if "<|" not in text:  # lower case could turn other text into a special token
             text = text.encode().lower().decode()
         words = _LONE_STOP.sub(r" \1", text).replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
+        if new and len(self.known) > CACHED_WORDS:
+            self.older, self.known, new = self.known, {}, set(words)
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+            self.learn(new)
         data = b"".join(map(self.known.__getitem__, words))
         for word in new:
             if len(word) > CACHED_WORD_CHARS:
                 del self.known[word]
         return data
 
+    def learn(self, words: set[str]) -> None:
+        """Add the ids of ``words`` to the known ones."""
+        model, others = self.tokenizer.model, []
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif _PLAIN.fullmatch(word):
+                written = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
+                ids = [token.id for token in model.tokenize(written)]
+                self.known[word] = packed(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        if others:
+            encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            self.known.update((w, packed(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(others, encoded))
+
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
     """Each document's ids with an end-of-document id, cut every ``window`` tokens.
@@ -146,21 +170,41 @@ def plan_patterns(histogram: dict[int, int], window: int) -> list[tuple[dict[int
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Give every piece (``doc_id``, ``start``, ``length`` and any other columns) its
-    ``sequence_id`` and ``offset``. ``pieces`` is read three times; pass a stored table."""
-    histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
-    patterns = plan_patterns(histogram, window)
-    # One row per pattern and length: the first rank it takes, pieces in a window, first window, offset.
+    ``sequence_id`` and ``offset``. ``pieces`` is read three times; pass a stored table.
+    Columns named ``_group`` and ``_place`` are overwritten."""
+    histogram = length_histogram(pieces)
     slots, taken, sequence = [], dict.fromkeys(histogram, 0), 0
-    for pattern, times in patterns:
+    for pattern, times in plan_patterns(histogram, window):
         offset = 0
         for length, n in sorted(pattern.items(), reverse=True):
-            slots.append((length, taken[length], n, sequence, offset))
+            slots.append(Slot(length, taken[length], n, sequence, offset))
             taken[length] += n * times
             offset += n * length
         sequence += times
-    slots = np.array(sorted(slots), np.int64).reshape(-1, 5)
-    keys = slots[:, 0] * (1 << 48) + slots[:, 1]
+    return placed(pieces, histogram, slots)
+
+
+def length_histogram(pieces: DataFrame) -> dict[int, int]:
+    """How many pieces have each length; no larger than the window."""
+    return {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
+
+
+class Slot(NamedTuple):
+    """Where pieces of one length go: from the ``rank``-th on, ``each`` of them lie side by
+    side from ``offset`` in each sequence from ``sequence`` on, until the next slot's rank."""
+
+    length: int
+    rank: int
+    each: int
+    sequence: int
+    offset: int
+
 
+def placed(pieces: DataFrame, histogram: dict[int, int], slots: list[Slot]) -> DataFrame:
+    """The ``pieces`` with the ``sequence_id`` and ``offset`` that ``slots`` give them by
+    their ranks among the pieces of their length."""
+    table = np.array(sorted(slots), np.int64).reshape(-1, 5)
+    keys = table[:, 0] * (1 << 48) + table[:, 1]
     groups = F.create_map(*[F.lit(x) for length, n in histogram.items() if n > RANK_GROUP for x in (length, n // RANK_GROUP + 1)])
     many = F.coalesce(groups[F.col("length")], F.lit(1)) if any(n > RANK_GROUP for n in histogram.values()) else F.lit(1)
     grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), many.cast("long")))
@@ -173,11 +217,11 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
         length, rank = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
-        slot = slots[np.searchsorted(keys, length * (1 << 48) + rank, side="right") - 1]
+        slot = table[np.searchsorted(keys, length * (1 << 48) + rank, side="right") - 1]
         at = rank - slot[:, 1]
         return pa.StructArray.from_arrays(
             [pa.array(slot[:, 3] + at // slot[:, 2]), pa.array(slot[:, 4] + at % slot[:, 2] * length)], ["sequence_id", "offset"]
         )
 
-    placed = ranked.withColumn("_place", place(F.col("length"), F.col("_first") + F.col("_in_group")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    found = ranked.withColumn("_place", place(F.col("length"), F.col("_first") + F.col("_in_group")))
+    return found.select(*pieces.columns, "_place.sequence_id", "_place.offset")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from ..tables import read_table
-from . import decontamination, exact_search, languages, licenses, near_duplicates, packing, quality, secret_scan, sharding, warc
+from . import decontamination, exact_search, filter_interactions, languages, licenses, near_duplicates, packing, pattern_packing, quality, secret_scan, sharding, source_divergence, warc
 from .staging import staged
 
 # Documents whose id falls into these remainders are held out from training.
@@ -136,3 +136,40 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     it is the one that deduplication keeps."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms they overuse."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order, by source.
+
+    A: fewer than 50 words; B: fewer than 65 % distinct words; C: more than 5 % capital
+    letters; D: a symbol of code or markup; E: the text of a document with a smaller id."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[ \t-\r]+"), "")
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("part"),
+        F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"),
+        (F.size(words) < 50).alias("short"),
+        (100 * F.size(F.array_distinct(words)) < 65 * F.size(words)).alias("repetitive"),
+        (100 * capitals > 5 * F.length(text)).alias("capitals"),
+        text.rlike("[#$%&*|]").alias("symbols"),
+    )
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(*(F.max(F.col(c) == 1).alias(m) for c, m in (("quality", "good"), ("toxic", "toxic"))))
+    docs = filter_interactions.repeats_earlier(staged(docs, "filter-conditions"), "doc_id", "digest").join(labels, "doc_id", "left")
+    filters = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("repeats_earlier")}
+    return filter_interactions.filter_interactions(docs, filters, "part", {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def whole_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document, whole if it fits, and its place in as few sequences as possible."""
+    window = pattern_packing.WINDOW
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = packing.tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), window)
+    digests = pieces.select("doc_id", F.expr(f"int(start div {window})").alias("piece"), "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pattern_packing.pack_whole(staged(digests, "whole-pieces"), window)
