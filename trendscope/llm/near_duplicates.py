@@ -12,8 +12,14 @@ those most similar. Then only members of one bucket that are still in different
 group of copies may have many relatives just below the threshold, finer sketches of
 these members decide which of them to compare in full.
 
+Pages made from one template fill whole buckets without being near duplicates. Where many
+members of a bucket are apart, they don't meet there but by their rarest shingles: similar
+sets share one of those, and pages with content of their own share none.
+
 Texts are lower-cased (A-Z) and split at ASCII white space. A text with fewer words
 than a shingle is one shingle as a whole; a text without words is similar to nothing.
+Rows without an id form a group of their own with a null component; of rows that repeat
+an id, all get the component of one of them.
 """
 
 from __future__ import annotations
@@ -45,6 +51,11 @@ ORDERS = 8
 SLACK = 4.5
 # The same for the first sketch in the last search, where a rejected pair gets no other chance.
 LAST_SLACK = 5.5
+# With more members than this outside a bucket's largest group, the bucket is crowded.
+CROWD = 48
+# Shingles are counted in so many slots to tell rare ones; sizes of sets fall into classes
+# that differ by this factor.
+SLOTS, SIZE_STEP = 1 << 20, 1.02
 
 _SEED = 20_240_229
 _U = np.uint64
@@ -169,6 +180,70 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
+def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many sets hold a shingle of each slot. The result has a fixed size."""
+
+    def count(batches):
+        hasher, counts = ShingleHasher(words), np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                counts += np.bincount((hasher.shingles(text.as_py()) % _U(SLOTS)).astype(np.intp), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+    """Where documents can meet, as (shingle, size, larger, id).
+
+    With the shingles of all sets in one order, rarest first, two similar sets share a
+    shingle early on: what follows their first common one has to make up the overlap. From
+    each place in a set's order follows how large a set may be that is met there. The smaller
+    set of a pair waits at its own class of sizes, and the larger one seeks it there."""
+
+    def size_class(n: np.ndarray) -> np.ndarray:
+        return (np.log(np.maximum(n, 1)) / np.log(SIZE_STEP)).astype(np.int64)
+
+    def rows(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n = len(shingles)
+        ordered = shingles[np.lexsort((shingles, counts[(shingles % _U(SLOTS)).astype(np.intp)]))]
+        largest = (n - np.arange(n)) * (100 + percent) // percent - n
+        waits = ordered[largest >= n]
+        low, high = size_class(np.array([-(-n * percent // 100)]))[0], size_class(np.minimum(largest, n))
+        seeks = np.where(100 * largest >= n * percent, high - low + 1, 0)
+        sizes = low + np.arange(seeks.sum()) - np.repeat(np.cumsum(seeks) - seeks, seeks)
+        own = np.full(len(waits), size_class(np.array([n]))[0])
+        found = np.concatenate([waits, np.repeat(ordered, seeks)]), np.concatenate([own, sizes])
+        return found[0].view(np.int64), found[1], np.arange(len(found[0])) >= len(waits)
+
+    def meet(batches):
+        hasher = ShingleHasher(words)
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                columns = rows(hasher.shingles(text.as_py()))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.repeat(doc_id, len(columns[0]))], ["shingle", "size", "larger", "id"])
+
+    return texts.select("doc_id", "text").mapInArrow(meet, "shingle bigint, size bigint, larger boolean, id bigint")
+
+
+def rarely_met(texts: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents with different ``labels`` (``id``, ``label``) that may be
+    similar, as they share a rare shingle."""
+    places = staged(rare_shingles(texts, shingle_counts(texts, words), words, percent).join(labels, "id"), "rare-shingles")
+    key = ["shingle", "size"]
+    by_label = places.groupBy(*key, "label").agg(F.count("*").alias("n"))
+    main = by_label.groupBy(*key).agg(F.max(F.struct("n", "label")).label.alias("main"), F.count("*").alias("labels")).where("labels > 1").drop("labels")
+    met = places.join(main, key)
+    smaller, larger = (met.where(F.col("larger") == side).select(*key, "main", F.col("id").alias(c), F.col("label").alias(f"label_{c}")) for side, c in ((False, "a"), (True, "b")))
+    # Members of the largest group only meet others.
+    pairs = smaller.where("label_a <> main").join(larger.drop("main"), key).unionByName(smaller.where("label_a = main").join(larger.where("label_b <> main").drop("main"), key))
+    return pairs.where("label_a <> label_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
 
@@ -194,6 +269,20 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
 
 
+def in_crowds(texts: DataFrame, members: DataFrame, side, near: Column, words: int, percent: int) -> DataFrame:
+    """Candidate pairs (``a``, ``b``, ``label_a``, ``label_b``) among the ``members`` (``id``, ``label``)
+    of crowded buckets. ``side`` gives the first sketches of either end, which ``near`` compares."""
+    own = staged(texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "crowd-texts")
+    pairs = rarely_met(own, members, words, percent).join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
+    pairs = staged(pairs, "rare-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    fine = staged(fine_sketches(own.join(ids, "doc_id", "left_semi"), words).join(members, "id"), "crowd-sketches")
+    for c in "ab":
+        pairs = pairs.join(fine.select(F.col("id").alias(c), F.col("fine").alias(f"fine_{c}"), F.col("label").alias(f"label_{c}")), c)
+    closer = different_bits("fine_a", "fine_b", FINE) <= most_different_bits(percent / 100, FINE)
+    return pairs.where(closer).select("a", "b", "label_a", "label_b")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents (``doc_id``, ``text``) whose sets of ``words``-word shingles
     have a Jaccard similarity of at least ``percent`` / 100. Returns per document
@@ -228,8 +317,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     labelled = crowded.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "bucket", "id", F.coalesce("component", "id").alias("label"))
     labelled = staged(labelled, "labelled-buckets")
     by_label = labelled.groupBy("band", "bucket", "label").count()
-    split = by_label.groupBy("band", "bucket").agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    mixed_buckets = labelled.join(split.select("band", "bucket", F.col("main.label").alias("main")), ["band", "bucket"])
+    split = by_label.groupBy("band", "bucket").agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("labels"), F.sum("count").alias("n")).where("labels > 1")
+    split = staged(split.select("band", "bucket", F.col("main.label").alias("main"), (F.col("n") - F.col("main.count") > CROWD).alias("crowded")), "split-buckets")
+    apart_in_crowds = labelled.join(split.where("crowded"), ["band", "bucket"]).select("id", "label").distinct()
+    mixed_buckets = labelled.join(split.where("NOT crowded").drop("crowded"), ["band", "bucket"])
     mixed_buckets = staged(mixed_buckets, "mixed-buckets")
     fine = fine_sketches(texts.join(mixed_buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words)
     detail = staged(sizes.withColumnRenamed("doc_id", "id").join(fine, "id"), "fine-sketches")
@@ -244,7 +335,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     closer = different_bits("fine_a", "fine_b", FINE) <= most_different_bits(percent / 100, FINE)
     near = ones <= most_different_bits(percent / 100, COARSE, LAST_SLACK)
     across = left.where("label_a <> main").join(right.drop("main"), ["band", "bucket"]).where(apart & alike & near & first_shared & closer)
-    across = staged(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b"), "candidates")
+    across = across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b")
+    crowds = in_crowds(texts, staged(apart_in_crowds, "crowds"), side, alike & near, words, percent)
+    across = staged(across.unionByName(crowds).dropDuplicates(["a", "b"]), "candidates")
     linked = confirmed(across.select("a", "b"), texts, words, percent).join(across, ["a", "b"])
     merged = connected_components(linked.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
 

@@ -29,8 +29,9 @@ RANK_GROUP = 2_000
 # How many of the latest words a tokenizer remembers with their ids (up to twice as many
 # while it changes over), and the longest word worth remembering. This takes about 40 MB.
 CACHED_WORDS, CACHED_WORD_CHARS = 120_000, 48
-# A full stop or comma of its own after a letter or digit is tokenized by itself anyway.
-_LONE_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n]|\Z)")
+# Punctuation between a letter or digit and a blank is tokenized by itself anyway.
+_STOPS = r"[.,;:!?#$%&*]"
+_LONE_STOPS = re.compile(rf"({_STOPS}(?<=[^\W_].){_STOPS}*)(?=[ \n]|\Z)")
 # Words that no tokenizer of this kind changes or splits before merging.
 _PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
 # Byte-level models write each byte as a character: itself if printable, else one from 256 on.
@@ -57,7 +58,7 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         if "<|" not in text:  # lower case could turn other text into a special token
             text = text.encode().lower().decode()
-        words = _LONE_STOP.sub(r" \1", text).replace("\n", " ").split(" ")
+        words = _LONE_STOPS.sub(r" \1", text).replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
         if new and len(self.known) > CACHED_WORDS:
             self.older, self.known, new = self.known, {}, set(words)
@@ -75,8 +76,8 @@ class WordTokenizer:
         for word in words:
             if word in self.older:
                 self.known[word] = self.older[word]
-            elif _PLAIN.fullmatch(word):
-                written = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
+            elif _PLAIN.fullmatch(lower := word.lower()):
+                written = lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_CHARS)
                 ids = [token.id for token in model.tokenize(written)]
                 self.known[word] = packed(f"<{len(ids)}I", *ids)
             else:

@@ -32,7 +32,7 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Texts are split into terms in slices of about this many bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 24 << 20
 # Terms times sources in one shard.
 SHARD_CELLS = 1 << 17
 
