@@ -330,8 +330,7 @@ def enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelling_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the model requests of all pending days once, for a batch labelling run."""
-    pending = pending_days(spark, tables_dir)
-    files = _files(spark, tables_dir).join(pending, "scraped_date", "left_semi")
+    files = enr.pending_files(read_table(spark, tables_dir, "snapshot_files"), pending_days(spark, tables_dir))
     prompts = enrich.render_prompts(enrich.accepted_raw(enrich.conform_raw(files)))
     out = run_folder(spark, "labelling-requests")
     enrich.labelling_requests(prompts).write.parquet(out)

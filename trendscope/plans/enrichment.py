@@ -49,6 +49,12 @@ def pending_days(files: DataFrame, signals: DataFrame, force: bool = False, only
     return raw.select("scraped_date", F.col("n_files").cast("long").alias("n_files"))
 
 
+def pending_files(snapshot_files: DataFrame, pending: DataFrame) -> DataFrame:
+    """The current files of the ``pending`` days; of other days no body is read if
+    ``snapshot_files`` is partitioned by ``scraped_date``."""
+    return latest_files(for_days(snapshot_files, [r["scraped_date"] for r in pending.select("scraped_date").collect()]))
+
+
 def quarantined_days(files: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Days with at least one corrupt dated file, among ``days`` when given.
 
@@ -96,9 +102,8 @@ def enrichment_report(days: DataFrame, conformed: DataFrame, validated: DataFram
 
 def expected_report(snapshot_files: DataFrame, signals: DataFrame, model) -> DataFrame:
     """The report that a run would give, without changing any table."""
-    pending = pending_days(latest_versions(snapshot_files), signals)
-    files = latest_files(snapshot_files).join(pending.select("scraped_date"), "scraped_date", "left_semi")
-    parsed = stage(enrich.conform_files(files))
+    pending = stage(pending_days(latest_versions(snapshot_files), signals))
+    parsed = stage(enrich.conform_files(pending_files(snapshot_files, pending)))
     held = parsed.where(F.col("file_status") == STATUS_CORRUPT).select("scraped_date").distinct()
     days = pending.join(held, "scraped_date", "left_anti")
     conformed = enrich.ok_records(parsed).join(held, "scraped_date", "left_anti")
@@ -122,17 +127,18 @@ class EnrichmentRun:
     notes: list[str] = field(default_factory=list)
 
     def store_outcome(self, folder: str) -> None:
-        """Append the report, corrupt files and rejects to tables of those names in ``folder``."""
-        for name in ("report", "corrupt_files", "raw_rejects", "response_rejects"):
-            rows = getattr(self, name)
-            if rows is not None:
-                rows.write.mode("append").parquet(f"{folder}/{name}")
+        """Append the report, corrupt files and rejects to tables of those names in ``folder``.
 
-
-def _corrupt_files(files: DataFrame) -> DataFrame:
-    """Corrupt current dated files."""
-    parsed = parse_files(files.where(F.col("dated")))
-    return parsed.where(F.col("status") == STATUS_CORRUPT).select("path", "scraped_date", "dated", "versions")
+        A corrupt file keeps its day pending, so every run meets it again; each version of
+        it is stored only once."""
+        for name in ("report", "corrupt_files", "raw_rejects", "response_rejects"):
+            rows, table = getattr(self, name), f"{folder}/{name}"
+            if rows is None:
+                continue
+            if name == "corrupt_files" and sig.path_exists(rows.sparkSession, table):
+                known = stage(rows.sparkSession.read.schema(rows.schema).parquet(table).select("path", "modified_at"))
+                rows = rows.join(known, ["path", "modified_at"], "left_anti").select(*rows.columns)
+            rows.write.mode("append").parquet(table)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -168,15 +174,16 @@ def run_enrichment(
         pending = pending.where(F.col("scraped_date").isin([_as_date(d) for d in days]))
     pending_list = sorted(r["scraped_date"] for r in pending.collect())
     if not pending_list:
-        return EnrichmentRun([], [], False, signals, corrupt_files=_corrupt_files(latest_files(snapshot_files)))
-    # Only the pending days' files are read with their bodies, and parsed once.
+        return EnrichmentRun([], [], False, signals)
+    # Only the pending days' bodies are needed, and parsed once. A table partitioned by
+    # ``scraped_date`` reads no others.
     folder = run_folder(spark, "enrichment")
     files = latest_files(for_days(snapshot_files, pending_list))
     parsed = _written(enrich.conform_files(files), f"{folder}/records")
     broken = parsed.where(F.col("file_status") == STATUS_CORRUPT).select("path", "scraped_date")
     held = sorted({r["scraped_date"] for r in broken.select("scraped_date").distinct().collect()})
     todo = [d for d in pending_list if d not in set(held)]
-    corrupt = versions.join(broken.select("path"), "path", "left_semi").select("path", "scraped_date", "dated", "versions")
+    corrupt = versions.join(broken.select("path"), "path", "left_semi").select("path", "scraped_date", "dated", "versions", "modified_at")
     if not todo:
         return EnrichmentRun([], held, False, signals, corrupt_files=corrupt)
 

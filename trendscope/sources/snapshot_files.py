@@ -93,8 +93,13 @@ def latest_files(snapshot_files: DataFrame) -> DataFrame:
 
 def for_days(snapshot_files: DataFrame, days: list) -> DataFrame:
     """The raw rows of files named by one of ``days`` (a file's day is in its
-    name, so this keeps every version of exactly those files)."""
-    return snapshot_files.where(day_from_path(F.col("path")).isin(list(days)))
+    name, so this keeps every version of exactly those files).
+
+    Where the table stores that day as ``scraped_date``, the filter is on this column,
+    so a table partitioned by it opens no other day's files."""
+    stored = "scraped_date" in snapshot_files.columns
+    day = F.col("scraped_date") if stored else day_from_path(F.col("path"))
+    return snapshot_files.where(day.isin(list(days)))
 
 
 def first_versions(snapshot_files: DataFrame) -> DataFrame:
@@ -116,9 +121,12 @@ def snapshot_dates(files: DataFrame) -> DataFrame:
 def parse_files(files: DataFrame) -> DataFrame:
     """Add ``records`` (array<variant>, NULL unless the body is a JSON array) and ``status``.
 
-    A record that repeats a key can't become a variant. The array is then split
-    into its records' texts, so that only this record is NULL, not its whole file.
+    A record that repeats a key keeps the key's last value, as JSON parsers usually do;
+    Spark refuses it unless its session allows that, so this changes the session's setting.
+    If a record can't become a variant, the array is split into its records' texts, so that
+    only this record is NULL, not its whole file.
     """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     apart = F.transform(F.from_json("body", "array<string>"), lambda record: F.try_parse_json(record))
     records = F.coalesce(F.from_json("body", "array<variant>"), apart)
     status = (

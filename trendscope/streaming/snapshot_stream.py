@@ -109,5 +109,5 @@ def enrich_stream(
     query.awaitTermination()
     if not path_exists(spark, f"{staging_dir}/files"):
         return
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging_dir}/files").select(*FILE_COLUMNS)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging_dir}/files").select(*FILE_COLUMNS, "scraped_date")
     run_enrichment(spark, staged, model, signals_path).store_outcome(staging_dir)
