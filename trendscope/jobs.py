@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import collect, enrich, quality, trends, views
+from .operators import collect, enrich, history, quality, trends, views
 from .operators import model as model_ops
 from .operators import momentum as mom
 from .operators.model import RecordedModel
@@ -44,6 +44,8 @@ HISTORY_START = dt.date(2025, 9, 1)
 BACKTEST_START = dt.date(2025, 10, 1)
 BACKTEST_END = dt.date(2025, 12, 29)
 OFFERED_WINDOWS = (7, 14, 30, 60, 90)
+REACH_WINDOWS = (7, 30, 90)
+PREVIOUS_EDITION = REPORT_DAY - dt.timedelta(days=7)
 
 # Collection settings: the days the repository lookups cover, the snapshot
 # size of a scheduled run, and a limit high enough to keep whole days.
@@ -64,6 +66,7 @@ def report_params(name: str | None = None) -> dict:
         "start": REPLAY_START.isoformat(),
         "end": REPLAY_END.isoformat(),
         "windows": ", ".join(f"({w})" for w in OFFERED_WINDOWS),
+        "reach_windows": ", ".join(f"({w})" for w in REACH_WINDOWS),
         "capture_start": CAPTURE_START.isoformat(),
         "capture_end": CAPTURE_END.isoformat(),
         "snapshot_limit": SNAPSHOT_LIMIT,
@@ -75,6 +78,9 @@ def report_params(name: str | None = None) -> dict:
         params["window"] = REPLAY_WINDOW
     if name == "momentum_backtest":
         params |= {"window": REPLAY_WINDOW, "start": BACKTEST_START.isoformat(), "end": BACKTEST_END.isoformat()}
+    if name == "radar_changes":
+        days = {"new_edition": REPORT_DAY, "old_edition": PREVIOUS_EDITION}
+        params |= {edition: reference_sql("radar_edition", **params | {"as_of": day.isoformat()}) for edition, day in days.items()}
     if name == "filter_momentum":
         params["min_momentum"] = FILTER_MIN_MOMENTUM
     return params
@@ -173,6 +179,26 @@ def tool_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.tool_pairs(_signals(spark, tables_dir), REPORT_DAY, WINDOW)
 
 
+def tool_stacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tools that are used together, grouped into stacks."""
+    return trends.tool_stacks(tool_pairs(spark, tables_dir))
+
+
+def tool_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The different repos behind each tool, for every replayed day and window."""
+    return history.tool_reach(_signals(spark, tables_dir), REPLAY_START, REPLAY_END, REACH_WINDOWS)
+
+
+def tool_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady popularity of each tool, which date its take-off and decline."""
+    return history.tool_phases(_signals(spark, tables_dir), HISTORY_START, REPORT_DAY)
+
+
+def listing_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each repo stayed listed without a break."""
+    return history.listing_streaks(_signals(spark, tables_dir), HISTORY_START, REPORT_DAY)
+
+
 def unify_tool_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The signal rows with one spelling per tool. The spellings that were replaced
     are written, with their counts, below the checkpoint folder."""
@@ -212,6 +238,11 @@ def radar_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.radar_grid(mom.category_momentum(_momentum(spark, tables_dir)), RISING_MIN_MOMENTUM)
 
 
+def radar_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed on the radar since last week's edition."""
+    return trends.radar_changes(_signals(spark, tables_dir), REPORT_DAY, PREVIOUS_EDITION, WINDOW)
+
+
 def radar_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.radar_extent(mom.category_momentum(_momentum(spark, tables_dir)), RISING_MIN_MOMENTUM)
 
@@ -445,6 +476,12 @@ def build_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cycle.build_snapshots(spark, captures, run_folder(spark, "built-snapshots"), BUILD_LIMIT)
 
 
+def carry_forward_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished snapshots in which repos with failed lookups have their last known details."""
+    snapshots = build_snapshots(spark, tables_dir)
+    return cycle.complete_snapshots(spark, read_table(spark, tables_dir, "captures"), snapshots, run_folder(spark, "completed-snapshots"))
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every dashboard view for the report day; return the radar grid."""
     out = run_folder(spark, "dashboard")

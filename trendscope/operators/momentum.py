@@ -151,6 +151,21 @@ def tool_momentum(signals: DataFrame, as_of, window: int = 90) -> DataFrame:
     return _finish(_momentum_parts(signals, as_of, window), [])
 
 
+def daily_tool_counts(signals: DataFrame) -> DataFrame:
+    """Mentions per day, tool, category and maturity, with their stars and how many of
+    them have a star count. Rows without a day don't count."""
+    mentions = _unit_weights(tool_mentions(signals.where("scraped_date IS NOT NULL")))
+    sums = [F.sum(c).alias(name) for c, name in (("n", "mentions"), ("stars", "stars"), ("n_starred", "starred"))]
+    return mentions.groupBy("scraped_date", "tool", "category", "maturity").agg(*sums)
+
+
+def momentum_from_counts(counts: DataFrame, as_of, window: int = 90) -> DataFrame:
+    """``tool_momentum`` of the signals behind ``counts`` (see ``daily_tool_counts``)."""
+    as_of = _as_date(as_of)
+    weights = trailing_window(counts, as_of, window).withColumnsRenamed({"mentions": "n", "starred": "n_starred"})
+    return _finish(_weighted_mentions(weights, F.lit(as_of), []), [])
+
+
 def tool_stats(signals: DataFrame, as_of, window: int = 90) -> DataFrame:
     """Mentions and mean daily stars per (tool, category) inside the window."""
     return tool_momentum(signals, as_of, window).select(

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .momentum import momentum_by_day, tool_mentions, trailing_window
+from ..session import stage
+from .momentum import momentum_by_day, tool_mentions, tool_momentum, trailing_window
 
 
 def category_share_by_day(signals: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -94,6 +95,54 @@ def tool_pairs(signals: DataFrame, as_of, window: int = 90) -> DataFrame:
     return joined.select("tool_a", "tool_b", "repos", either.alias("either"), (F.col("repos") / either).alias("overlap"))
 
 
+def tool_stacks(pairs: DataFrame) -> DataFrame:
+    """Group the tools of ``pairs`` (see ``tool_pairs``) into stacks that are used together.
+
+    Each tool is linked to its companion, the tool that it overlaps with most (ties: the
+    lowest name), and chains of links make a stack. Overlaps never fall along a chain, so
+    every chain ends in two tools that are each other's companions. All tools find that end
+    at once by following their links twice as far in each round."""
+    ends = (("tool_a", "tool_b"), ("tool_b", "tool_a"))
+    both = [pairs.select(F.col(x).alias("tool"), F.col(y).alias("companion"), "overlap") for x, y in ends]
+    best = F.min(F.struct((-F.col("overlap")).alias("less"), F.col("companion").alias("name")))
+    linked = stage(both[0].unionAll(both[1]).groupBy("tool").agg(best.alias("best"))).select(
+        "tool", F.col("best.name").alias("companion"), (-F.col("best.less")).alias("overlap")
+    )
+    back = linked.select(F.col("tool").alias("companion"), F.col("companion").alias("back"))
+    last = (F.col("back") == F.col("tool")) & (F.col("tool") < F.col("companion"))
+    reached = stage(linked.join(back, "companion").select("tool", F.when(last, F.col("tool")).otherwise(F.col("companion")).alias("end")))
+    while True:
+        onward = reached.select(F.col("tool").alias("end"), F.col("end").alias("next"))
+        further = stage(reached.join(onward, "end").select("tool", "end", "next"))
+        reached = further.select("tool", F.col("next").alias("end"))
+        if further.where("end <> next").isEmpty():
+            break
+    stacks = reached.groupBy("end").agg(F.min("tool").alias("stack"), F.count(F.lit(1)).alias("stack_size"))
+    return linked.join(reached, "tool").join(stacks, "end").select("tool", "companion", "overlap", "stack", "stack_size")
+
+
+def radar_changes(signals: DataFrame, as_of: dt.date, previous: dt.date, window: int = 90) -> DataFrame:
+    """What changed between two editions of the radar: the tools that entered or left a
+    category, and those that moved to another maturity tier or direction.
+
+    An edition knows nothing dated after its day. A missing category or tier is a value
+    like any other."""
+
+    def edition(day: dt.date, name: str) -> DataFrame:
+        scored = tool_momentum(signals.where(F.col("scraped_date") <= F.lit(day)), day, window)
+        score = F.col("momentum_score")
+        direction = F.when(score > 1, "rising").when(score < 1, "cooling").when(score == 1, "level")
+        return scored.select("tool", "category", F.struct("maturity", direction.alias("direction")).alias(name))
+
+    # Grouping matches missing values too, which a join on equality would not.
+    both = edition(as_of, "after").unionByName(edition(previous, "before"), allowMissingColumns=True)
+    rows = both.groupBy("tool", "category").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    moved = ~F.col("before.maturity").eqNullSafe(F.col("after.maturity")) | ~F.col("before.direction").eqNullSafe(F.col("after.direction"))
+    change = F.when(F.col("before").isNull(), "entered").when(F.col("after").isNull(), "left").when(moved, "moved")
+    values = [F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in ("maturity", "direction") for side in ("before", "after")]
+    return rows.select("tool", "category", change.alias("change"), *values).where("change IS NOT NULL")
+
+
 def tool_spellings(signals: DataFrame) -> DataFrame:
     """Every stored spelling of a tool (``tool``), its most frequent clean form
     (``name``) and how often it is stored (``n``).

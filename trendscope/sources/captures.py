@@ -217,14 +217,18 @@ def decode_readmes(responses: DataFrame, chars: int = README_SNIPPET_CHARS) -> D
 
 def extract_topics(responses: DataFrame) -> DataFrame:
     """Topic names of each topics response; ``[]`` on any failure."""
+    no_topics = F.array().cast("array<string>")
+    return topic_lookups(responses).withColumn("topics", F.coalesce("topics", no_topics))
+
+
+def topic_lookups(responses: DataFrame) -> DataFrame:
+    """Topic names of each topics response, which may be none; NULL on any failure."""
     lookups = responses.where(F.col("kind") == "topics")
     doc = F.try_parse_json(F.col("body"))
     names = J.field(doc, "names")
     ok = (F.col("status") == 200) & J.is_object(doc) & J.is_string_array(names)
     topics = F.when(ok, J.string_array(names))
-    return lookups.select(
-        "scraped_date", "repo_name", F.coalesce(topics, F.array().cast("array<string>")).alias("topics")
-    )
+    return lookups.select("scraped_date", "repo_name", topics.alias("topics"))
 
 
 def fetch_failures(captures: DataFrame) -> DataFrame:

@@ -72,13 +72,18 @@ def replace_days(new_rows: DataFrame, path: str, days, staged: bool = False) ->
     elsewhere passes ``staged=True``. One aggregation gives the written days,
     the check for stray days and the row count. Returns the rows written.
     """
-    spark = new_rows.sparkSession
-    days = sorted({_as_date(d) for d in days})
     if not days:
         return 0
     rows = conform_signals(new_rows)
-    if not staged:
-        rows = stage(rows)
+    return replace_partitions(rows if staged else stage(rows), path, days)
+
+
+def replace_partitions(rows: DataFrame, path: str, days) -> int:
+    """Replace ``days`` of any table partitioned by ``scraped_date``, as ``replace_days`` does.
+
+    ``rows`` has the table's schema and is read twice; it must not read the table itself."""
+    spark = rows.sparkSession
+    days = sorted({_as_date(d) for d in days})
     counts = rows.groupBy("scraped_date").agg(F.count(F.lit(1)).alias("n"))
     per_day = {r["scraped_date"]: r["n"] for r in counts.collect()}
     if any(day is None or day not in days for day in per_day):
@@ -91,7 +96,7 @@ def replace_days(new_rows: DataFrame, path: str, days, staged: bool = False) ->
             .partitionBy("scraped_date")
             .parquet(path)
         )
-    empty = spark.createDataFrame([], SIGNAL_SCHEMA).drop("scraped_date")
+    empty = spark.createDataFrame([], rows.schema).drop("scraped_date")
     for day in days:
         if day not in per_day and partition_exists(spark, path, day):
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/scraped_date={day.isoformat()}")
