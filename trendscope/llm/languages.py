@@ -135,27 +135,64 @@ def label_words(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarr
     return np.array(labels[::-1])
 
 
-def identify(text: str | None, model: LanguageModel, scripts: np.ndarray) -> tuple[str, float]:
-    """A text's main language and a score: the share of its letters in that
-    language's spans, times how clearly those letters favour it (0 to 1)."""
+@dataclass
+class LabelledWords:
+    """The words of a text (runs of letters): the number of the letter at which each starts, how
+    many letters it has, its scores and label, and whether no language uses its script."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    scores: np.ndarray
+    labels: np.ndarray
+    foreign: np.ndarray
+
+
+def labelled_words(text: str, model: LanguageModel, scripts: np.ndarray) -> LabelledWords | None:
+    """The language of every word of ``text``; nothing without letters or languages."""
     if not text or not model.languages:
-        return UNDETERMINED, 0.0
+        return None
     buckets, used, starts = letter_trigrams(text, scripts)
     if not len(buckets):
-        return UNDETERMINED, 0.0
+        return None
     candidates = model.written[used[starts]]
     scores = np.add.reduceat(model.weights[buckets], starts, axis=0)
     lengths = np.diff(starts, append=len(buckets))
     # A script that no language uses says nothing; otherwise other languages are out.
-    none = ~candidates.any(1)
+    foreign = ~candidates.any(1)
     scores = np.where(candidates, scores, -50.0 * lengths[:, None])
-    scores[none] = 0.0
-    labels = label_words(scores)
-    letters = np.bincount(labels, weights=lengths * ~none, minlength=len(model.languages))
+    scores[foreign] = 0.0
+    return LabelledWords(starts, lengths, scores, label_words(scores), foreign)
+
+
+def language_spans(text: str | None, model: LanguageModel, scripts: np.ndarray) -> list[tuple[int, int, str]]:
+    """The spans of ``text`` in one language each, as (start, end, language) in code points,
+    end exclusive. Words in a script that no language uses are in no span."""
+    words = labelled_words(text or "", model, scripts)
+    if words is None:
+        return []
+    # Lower case may be longer than a character; its letters then count as one.
+    letters = [i for i, c in enumerate(text) for x in c.lower() if scripts[ord(x)]]
+    spans: list[tuple[int, int, str]] = []
+    for start, length, label, foreign in zip(words.starts, words.lengths, words.labels, words.foreign):
+        if not foreign:
+            first, end, language = letters[start], letters[start + length - 1] + 1, model.languages[label]
+            if spans and spans[-1][2] == language:
+                first = spans.pop()[0]
+            spans.append((first, end, language))
+    return spans
+
+
+def identify(text: str | None, model: LanguageModel, scripts: np.ndarray) -> tuple[str, float]:
+    """A text's main language and a score: the share of its letters in that
+    language's spans, times how clearly those letters favour it (0 to 1)."""
+    words = labelled_words(text or "", model, scripts)
+    if words is None:
+        return UNDETERMINED, 0.0
+    letters = np.bincount(words.labels, weights=words.lengths * ~words.foreign, minlength=len(model.languages))
     main = int(letters.argmax())
-    own = scores[labels == main].sum(0)
+    own = words.scores[words.labels == main].sum(0)
     clear = 1 / np.exp(np.clip(own - own[main], -60, 0)).sum()
-    return model.languages[main], float(letters[main] / len(buckets) * clear)
+    return model.languages[main], float(letters[main] / words.lengths.sum() * clear)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

@@ -100,9 +100,10 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents in random order to shards and report where each went,
     and where it would go with one more shard."""
     folder = run_folder(spark, "shards")
-    sharding.write_shards(read_table(spark, tables_dir, "documents"), folder, "doc_id", "text", SHARDS)
+    docs = read_table(spark, tables_dir, "documents")
+    sharding.write_shards(docs, folder, "doc_id", "text", SHARDS)
     data = F.coalesce("text", F.lit("")).cast("binary")
-    digests = spark.read.parquet(folder).select(
+    digests = sharding.read_shards(docs, folder).select(
         *sharding.PLACE,
         "doc_id",
         (F.octet_length(data) + 1).cast("long").alias("size"),

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -157,8 +159,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if assigns:
+        # Of the spans that start at or before a literal, the one that reaches furthest decides.
         covered = sorted((a, b) for _, a, b in spans)
-        spans += [("literal", a, b) for a, b in lexed_literals(text) if not any(x <= a and b <= y for x, y in covered)]
+        starts, reach = [a for a, _ in covered], [0, *accumulate((b for _, b in covered), max)]
+        spans += [("literal", a, b) for a, b in lexed_literals(text) if reach[bisect_right(starts, a)] < b]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

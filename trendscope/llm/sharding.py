@@ -5,7 +5,8 @@ task's memory; the second permutes each bucket with a seeded Fisher-Yates shuffl
 writes it. A row's shard depends only on its id and the number of shards
 (highest random weight), so one more shard takes rows only into itself.
 
-Rows with a null id or text are kept like any others.
+Rows with a null id or text are kept like any others. An empty table gives a folder
+without shards, which ``read_shards`` reads as no rows.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET_BYTES = 32 << 20
+PLACE_SCHEMA = "_bucket int, _position bigint, _shard int"
 # Columns that say where a row lies.
 PLACE = ("_shard", "_bucket", "_position")
 
@@ -30,7 +33,8 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
 
 def write_shards(df: DataFrame, folder: str, key: str, text: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> None:
     """Write ``df`` to ``folder/_shard=<n>`` in random order. Besides its own columns
-    each row has its ``_bucket`` and its ``_position`` there; ``text`` sizes the buckets."""
+    each row has its ``_bucket`` and its ``_position`` there; ``text`` sizes the buckets.
+    Columns of ``df`` with these names, or named ``_shard`` or ``_order``, are overwritten."""
     total = df.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     scattered = df.withColumns(
@@ -54,6 +58,13 @@ def write_shards(df: DataFrame, folder: str, key: str, text: str, shards: int, s
     shuffled.sortWithinPartitions("_shard", "_bucket", "_position").write.partitionBy("_shard").parquet(folder)
 
 
+def read_shards(df: DataFrame, folder: str) -> DataFrame:
+    """What ``write_shards`` wrote to ``folder`` from ``df``."""
+    own = StructType([f for f in df.schema if f.name not in PLACE])
+    places = StructType.fromDDL(PLACE_SCHEMA)
+    return df.sparkSession.read.schema(StructType([*own, *places])).parquet(folder)
+
+
 def slots(rows: DataFrame) -> DataFrame:
     """Rows read from a folder of shards with their ``shard`` and ``slot``, which counts
     from 0 in each shard. Select what is needed from the folder first: all columns are joined."""

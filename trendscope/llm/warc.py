@@ -244,5 +244,7 @@ def find_captures(archive: Archive, urls: DataFrame) -> DataFrame:
             yield _batch(rows, kinds, names)
 
     lookups = urls.select("url").mapInArrow(locate, "part int, key string").distinct()
-    ordered = lookups.repartitionByRange("part", "key").sortWithinPartitions("part", "key")
+    # Lookups are small but each costs range reads, so their number of tasks doesn't follow their size.
+    tasks = max(len(parts), urls.sparkSession.sparkContext.defaultParallelism)
+    ordered = lookups.repartitionByRange(tasks, "part", "key").sortWithinPartitions("part", "key")
     return ordered.mapInArrow(read, RECORDS)
