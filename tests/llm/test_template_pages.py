@@ -46,12 +46,11 @@ def test_similar_sets_meet_and_template_pages_do_not(spark):
     chance = random.Random(9)
     pairs = [(i, f"{' '.join(chance.sample([f'w{k}' for k in range(60)], 55))}") for i in range(60)]
     table = spark.createDataFrame(pairs, "doc_id long, text string")
-    labels = table.selectExpr("doc_id id", "doc_id label")
-    met = {tuple(r) for r in near_duplicates.rarely_met(table, labels, 1, 80).collect()}
+    met = {tuple(r) for r in near_duplicates.rarely_met(table.selectExpr("*", "doc_id label"), 1, 80).collect()}
     sets = {i: set(text.split()) for i, text in pairs}
     similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert similar and similar <= met
 
     pages = [(i, " ".join([f"t{k}" for k in range(200)] + [f"own{i}_{k}" for k in range(45)])) for i in range(300)]
     table = spark.createDataFrame(pages, "doc_id long, text string")
-    assert near_duplicates.rarely_met(table, table.selectExpr("doc_id id", "doc_id label"), 1, 80).count() == 0
+    assert near_duplicates.rarely_met(table.selectExpr("*", "doc_id label"), 1, 80).count() == 0

@@ -51,8 +51,9 @@ ORDERS = 8
 SLACK = 4.5
 # The same for the first sketch in the last search, where a rejected pair gets no other chance.
 LAST_SLACK = 5.5
-# With more members than this outside a bucket's largest group, the bucket is crowded.
-CROWD = 48
+# With more members than this outside a bucket's largest group, the bucket is crowded: each
+# member would meet more others there than it has rare shingles, some hundred in a usual text.
+CROWD = 1000
 # Shingles are counted in so many slots to tell rare ones; sizes of sets fall into classes
 # that differ by this factor.
 SLOTS, SIZE_STEP = 1 << 20, 1.02
@@ -198,7 +199,7 @@ def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def rare_shingles(texts: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Where documents can meet, as (shingle, size, larger, id).
+    """Where documents (``doc_id``, ``text``, ``label``) can meet, as (shingle, size, larger, id, label).
 
     With the shingles of all sets in one order, rarest first, two similar sets share a
     shingle early on: what follows their first common one has to make up the overlap. From
@@ -223,17 +224,18 @@ def rare_shingles(texts: DataFrame, counts: np.ndarray, words: int, percent: int
     def meet(batches):
         hasher = ShingleHasher(words)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text, label in zip(*batch.columns):
                 columns = rows(hasher.shingles(text.as_py()))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.repeat(doc_id, len(columns[0]))], ["shingle", "size", "larger", "id"])
+                same = [pa.repeat(x, len(columns[0])) for x in (doc_id, label)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *same], ["shingle", "size", "larger", "id", "label"])
 
-    return texts.select("doc_id", "text").mapInArrow(meet, "shingle bigint, size bigint, larger boolean, id bigint")
+    return texts.select("doc_id", "text", "label").mapInArrow(meet, "shingle bigint, size bigint, larger boolean, id bigint, label bigint")
 
 
-def rarely_met(texts: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of documents with different ``labels`` (``id``, ``label``) that may be
-    similar, as they share a rare shingle."""
-    places = staged(rare_shingles(texts, shingle_counts(texts, words), words, percent).join(labels, "id"), "rare-shingles")
+def rarely_met(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents (``doc_id``, ``text``, ``label``) with different labels that
+    may be similar, as they share a rare shingle."""
+    places = staged(rare_shingles(texts, shingle_counts(texts, words), words, percent), "rare-shingles")
     key = ["shingle", "size"]
     by_label = places.groupBy(*key, "label").agg(F.count("*").alias("n"))
     main = by_label.groupBy(*key).agg(F.max(F.struct("n", "label")).label.alias("main"), F.count("*").alias("labels")).where("labels > 1").drop("labels")
@@ -272,8 +274,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 def in_crowds(texts: DataFrame, members: DataFrame, side, near: Column, words: int, percent: int) -> DataFrame:
     """Candidate pairs (``a``, ``b``, ``label_a``, ``label_b``) among the ``members`` (``id``, ``label``)
     of crowded buckets. ``side`` gives the first sketches of either end, which ``near`` compares."""
-    own = staged(texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "crowd-texts")
-    pairs = rarely_met(own, members, words, percent).join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
+    own = staged(texts.join(members.withColumnRenamed("id", "doc_id"), "doc_id"), "crowd-texts")
+    pairs = rarely_met(own, words, percent).join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
     pairs = staged(pairs, "rare-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     fine = staged(fine_sketches(own.join(ids, "doc_id", "left_semi"), words).join(members, "id"), "crowd-sketches")
