@@ -17,11 +17,11 @@ def _files(spark, bodies):
     return snap.latest_files(files.withColumn("modified_at", F.lit("2026-01-01").cast("timestamp")))
 
 
-def test_a_repeated_key_spoils_only_its_record(spark):
+def test_a_repeated_key_keeps_its_last_value(spark):
     files = _files(spark, ['[{"repo_name":"a/b"},{"repo_name":"a/c","repo_name":"a/d"},{"repo_name":"a/e"}]'])
     assert [r.status for r in snap.snapshot_file_check(files).collect()] == ["ok"]
     got = {r.position: (r.repo_name, r.error is None) for r in conform_raw(files).collect()}
-    assert got == {0: ("a/b", True), 1: (None, False), 2: ("a/e", True)}
+    assert got == {0: ("a/b", True), 1: ("a/d", True), 2: ("a/e", True)}
 
 
 def test_text_elements_stay_apart_from_numbers(spark):
