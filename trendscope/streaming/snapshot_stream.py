@@ -76,6 +76,22 @@ def ingest_snapshot_stream(
     query.awaitTermination()
 
 
+def stage_arrivals(arrivals: DataFrame, table_path: str, checkpoint_dir: str) -> None:
+    """Store everything that has arrived below its batch and day; a repeated batch replaces itself."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        files = _as_files(batch).select(*FILE_COLUMNS, "scraped_date")
+        files.write.mode("overwrite").partitionBy("scraped_date").parquet(f"{table_path}/batch={batch_id}")
+
+    query = (
+        arrivals.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def enrich_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -90,23 +106,8 @@ def enrich_stream(
     The report, corrupt files and rejected records and answers of each run are
     appended to tables of those names in ``staging_dir``."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        files = _as_files(batch)
-        (
-            files.select(*FILE_COLUMNS, "scraped_date")
-            .write.mode("overwrite")
-            .partitionBy("scraped_date")
-            .parquet(f"{staging_dir}/files/batch={batch_id}")
-        )
-
-    query = (
-        landing_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    landing = landing_stream(spark, landing_dir, max_files_per_trigger)
+    stage_arrivals(landing, f"{staging_dir}/files", checkpoint_dir)
     if not path_exists(spark, f"{staging_dir}/files"):
         return
     staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging_dir}/files").select(*FILE_COLUMNS, "scraped_date")
