@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import collect, enrich, history, quality, trends, views
+from .operators import collect, enrich, forecast, history, quality, trends, views
 from .operators import model as model_ops
 from .operators import momentum as mom
 from .operators.model import RecordedModel
@@ -44,6 +44,7 @@ HISTORY_START = dt.date(2025, 9, 1)
 BACKTEST_START = dt.date(2025, 10, 1)
 BACKTEST_END = dt.date(2025, 12, 29)
 OFFERED_WINDOWS = (7, 14, 30, 60, 90)
+FORECAST_DAYS = [dt.date(2025, 11, 3) + dt.timedelta(weeks=w) for w in range(9)]
 REACH_WINDOWS = (7, 30, 90)
 PREVIOUS_EDITION = REPORT_DAY - dt.timedelta(days=7)
 
@@ -175,6 +176,11 @@ def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.momentum_backtest(_signals(spark, tables_dir), BACKTEST_START, BACKTEST_END, REPLAY_WINDOW)
 
 
+def forecast_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tool's expected share of the coming days' mentions, for each Monday of the autumn."""
+    return forecast.forecast_mentions(_signals(spark, tables_dir), FORECAST_DAYS)
+
+
 def tool_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.tool_pairs(_signals(spark, tables_dir), REPORT_DAY, WINDOW)
 

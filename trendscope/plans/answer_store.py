@@ -19,12 +19,12 @@ from ..sources.signals import path_exists
 from ..sources.snapshot_files import latest_files
 from .enrichment import EnrichmentRun, run_enrichment
 
-CALLS_SCHEMA = "prompt_digest binary, scraped_date date, path string, position int, repo_name string, response string, error string, reason string"
+CALLS_SCHEMA = "input_digest binary, scraped_date date, path string, position int, repo_name string, response string, error string, reason string"
 ASKED = ["scraped_date", "path", "position", "repo_name", "prompt"]
 
 
 def _with_digest(prompts: DataFrame) -> DataFrame:
-    return prompts.withColumn("prompt_digest", F.unhex(F.sha2("prompt", 256)))
+    return prompts.withColumn("input_digest", F.unhex(F.sha2("prompt", 256)))
 
 
 def _store(answers: DataFrame, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def read_calls(spark: SparkSession, path: str) -> DataFrame:
 def known_answers(calls: DataFrame) -> DataFrame:
     """The accepted response of each answered input: that of the earliest day."""
     order = F.struct("scraped_date", "path", "position")
-    return calls.where("reason IS NULL").groupBy("prompt_digest").agg(F.min_by("response", order).alias("response"))
+    return calls.where("reason IS NULL").groupBy("input_digest").agg(F.min_by("response", order).alias("response"))
 
 
 class ReusingModel:
@@ -59,13 +59,13 @@ class ReusingModel:
         keyed = _with_digest(prompts)
         known = known_answers(read_calls(prompts.sparkSession, self.path))
         first = F.min_by(F.struct(*ASKED), F.struct("scraped_date", "path", "position")).alias("first")
-        unknown = keyed.join(known, "prompt_digest", "left_anti").groupBy("prompt_digest").agg(first)
-        self.calls = _store(self.model.answer(unknown.select("prompt_digest", "first.*")), self.path)
+        unknown = keyed.join(known, "input_digest", "left_anti").groupBy("input_digest").agg(first)
+        self.calls = _store(self.model.answer(unknown.select("input_digest", "first.*")), self.path)
         # An input is either known or was just asked about, so each digest is here once.
-        answers = known.select("prompt_digest", "response", F.lit(None).cast("string").alias("error")).unionAll(
-            self.calls.select("prompt_digest", "response", "error")
+        answers = known.select("input_digest", "response", F.lit(None).cast("string").alias("error")).unionAll(
+            self.calls.select("input_digest", "response", "error")
         )
-        return keyed.join(answers, "prompt_digest", "left").drop("prompt_digest")
+        return keyed.join(answers, "input_digest", "left").drop("input_digest")
 
 
 def remember_recorded_calls(snapshot_files: DataFrame, model_responses: DataFrame, path: str) -> None:
@@ -73,11 +73,11 @@ def remember_recorded_calls(snapshot_files: DataFrame, model_responses: DataFram
 
     Only each input's earliest accepted answer is kept."""
     records = enrich.accepted_raw(enrich.conform_raw(latest_files(snapshot_files)))
-    asked = _with_digest(enrich.with_prompts(records)).select("prompt_digest", *ASKED)
+    asked = _with_digest(enrich.with_prompts(records)).select("input_digest", *ASKED)
     checked = enrich.validate_responses(RecordedModel(model_responses).answer(asked)).where("reason IS NULL")
     order = F.struct("scraped_date", "path", "position")
-    earliest = checked.groupBy("prompt_digest").agg(F.min_by(F.struct(*ASKED[:4], "response", "error"), order).alias("call"))
-    _store(earliest.select("prompt_digest", "call.*"), path)
+    earliest = checked.groupBy("input_digest").agg(F.min_by(F.struct(*ASKED[:4], "response", "error"), order).alias("call"))
+    _store(earliest.select("input_digest", "call.*"), path)
 
 
 def calls_report(report: DataFrame, calls: DataFrame) -> DataFrame:
