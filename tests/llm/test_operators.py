@@ -263,3 +263,14 @@ def test_pipeline_stages_take_odd_documents(spark, odd, empty):
         docs = after.cache()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_benchmark_in_several_blocks(spark, monkeypatch):
+    items = [(i if i else None, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(20)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so {t}") for i, (_, t) in enumerate(items[:10])] + [(50, "clean"), (51, None)], DOCS)
+    monkeypatch.setattr(decontamination.write_items, "__defaults__", (200,))
+    assert len(decontamination.write_items(bench)) > 3
+    found = decontamination.contaminations(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(i, i) for i in range(10)]
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()} == {50, 51}

@@ -17,17 +17,22 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+from .staging import staged
+from .warc import file_system
+
 # Edits allowed in an item, as a share of its words.
 ERROR_RATE = 0.1
 # Items of fewer words are sought as whole lines.
 MIN_ITEM_WORDS = 5
-# Items are sought in groups of at most so many characters, which bounds the automaton.
-GROUP_CHARS = 20_000_000
+# Items are sought in blocks of about so many characters, which bounds the automaton.
+BLOCK_CHARS = 20_000_000
 
 _BREAKS = re.compile(r"[\W_]+")
 # Thai, Lao, Burmese, Khmer, Tai scripts, Balinese, Javanese, Japanese and Chinese.
@@ -151,47 +156,55 @@ class ItemFinder:
         return best
 
 
-def item_groups(benchmark: DataFrame, group_chars: int = GROUP_CHARS):
-    """The items (``item_id``, ``text``) in groups of bounded size, one at a time."""
-    group, held = [], 0
-    for row in benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().orderBy("item_id", "text").toLocalIterator():
-        group.append((row.item_id, row.text))
-        held += len(row.text)
-        if held >= group_chars:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
+def write_items(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[str]:
+    """Write the items (``item_id``, ``text``) to the cluster's shared folder, in blocks of
+    about ``block_chars`` characters or less; returns the blocks' folders."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    folder = run_folder(benchmark.sparkSession, "benchmark-items")
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int"))
+    numbered.repartition(blocks, "block").write.partitionBy("block").parquet(folder)
+    filled = benchmark.sparkSession.read.schema(numbered.schema).parquet(folder).select("block").distinct()
+    return sorted(f"{folder}/block={row.block}" for row in filled.collect())
+
+
+@lru_cache(maxsize=1)
+def block_finder(block: str, error_rate: float) -> ItemFinder:
+    """The finder for a block's items, which a Python worker builds once for all its tasks."""
+    from pyarrow import parquet
 
+    files, folder = file_system(block)
+    items = parquet.read_table(folder, filesystem=files, columns=["item_id", "text"], partitioning=None)
+    return ItemFinder(list(zip(items["item_id"].to_pylist(), items["text"].to_pylist())), error_rate)
 
-def held_items(text: Column, items: list[tuple[int, str]], error_rate: float = ERROR_RATE) -> Column:
-    """Column of the ``items`` that ``text`` holds: an array of (item_id, edits, end_word)."""
+
+def held_items(text: Column, block: str, error_rate: float = ERROR_RATE) -> Column:
+    """Column of the items in ``block`` that ``text`` holds: an array of (item_id, edits, end_word)."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int64()), ("end_word", pa.int64())]))
-    finders: list[ItemFinder] = []
 
     @F.arrow_udf("array<struct<item_id:bigint,edits:bigint,end_word:bigint>>")
     def find(texts: pa.Array) -> pa.Array:
-        if not finders:
-            finders.append(ItemFinder(items, error_rate))
-        rows = [finders[0].find(t.as_py()) for t in texts]
-        return pa.array([[{"item_id": i, "edits": e, "end_word": at} for i, (e, at) in sorted(r.items())] for r in rows], kind)
+        finder = block_finder(block, error_rate)
+        rows = [finder.find(t.as_py()) for t in texts]
+        return pa.array([[{"item_id": i, "edits": e, "end_word": at} for i, (e, at) in r.items()] for r in rows], kind)
 
     return find(text)
 
 
 def contaminations(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """One row per document and benchmark item that it holds: (doc_id, item_id, edits, end_word)."""
-    found = None
-    for items in item_groups(benchmark):
-        hits = docs.select("doc_id", F.explode(held_items(F.col("text"), items, error_rate)).alias("hit")).select("doc_id", "hit.*")
-        found = hits if found is None else found.unionAll(hits)
-    if found is None:
-        return docs.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("item_id", "edits", "end_word"))).limit(0)
+    found = docs.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("item_id", "edits", "end_word"))).limit(0)
+    for block in write_items(benchmark):
+        hits = docs.select("doc_id", F.explode(held_items(F.col("text"), block, error_rate)).alias("hit"))
+        found = found.unionAll(hits.select("doc_id", "hit.*"))
     return found
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    for items in item_groups(benchmark):
-        docs = docs.where(F.size(held_items(docs["text"], items, error_rate)) == 0)
+    """The documents that hold no benchmark item, with all their columns.
+
+    Between blocks the documents are staged, so that a task holds the items of only one."""
+    for number, block in enumerate(write_items(benchmark)):
+        docs = staged(docs, "without-benchmark") if number else docs
+        docs = docs.where(F.size(held_items(docs["text"], block, error_rate)) == 0)
     return docs
