@@ -8,6 +8,7 @@ language is the one whose spans hold most of its letters.
 
 A text that is null or has no letter gets ``und`` with score 0. Documents without
 a language label teach nothing; with no labelled document every text is ``und``.
+Long texts are read whole, in pieces, so that little is held besides the words' scores.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SWITCH_PENALTY = 12.0
 BUCKETS = 1 << 16
 # A language uses a script if at least this share of its letters is in it.
 MIN_SCRIPT_SHARE = 0.01
+# Letters or words of a text that are worked on at once.
+PIECE = 1 << 18
 
 # Script ranges of Unicode code points (first, last); letters elsewhere form one more script.
 SCRIPTS = {
@@ -58,13 +61,20 @@ def script_table() -> np.ndarray:
 def letter_trigrams(text: str, scripts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each letter its trigram's bucket and its script, and the letter
     numbers at which words (runs of letters) begin. Other characters count as spaces."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    script = scripts[codes]
-    codes = np.where(script > 0, codes, np.uint32(32))
-    at = np.flatnonzero(script)
-    mixed = codes[at - 1] * np.uint32(0x9E3779B1) + codes[at] * np.uint32(0x85EBCA77) + codes[at + 1] * np.uint32(0xC2B2AE3D)
-    starts = np.flatnonzero(np.diff(at, prepend=-1) > 1)
-    return (mixed >> np.uint32(16)).astype(np.intp), script[at], starts
+    text = f" {text.lower()} "
+    parts, known = [], 0
+    for first in range(0, len(text) - 2, PIECE):
+        # Each piece comes with the characters on either side of it.
+        codes = np.frombuffer(text[first : first + PIECE + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
+        script = scripts[codes]
+        codes = np.where(script > 0, codes, np.uint32(32))
+        at = np.flatnonzero(script[1:-1]) + 1
+        mixed = codes[at - 1] * np.uint32(0x9E3779B1) + codes[at] * np.uint32(0x85EBCA77) + codes[at + 1] * np.uint32(0xC2B2AE3D)
+        parts.append(((mixed >> np.uint32(16)).astype(np.uint16), script[at], np.flatnonzero(script[at - 1] == 0) + known))
+        known += len(at)
+    if not parts:
+        return np.zeros(0, np.uint16), np.zeros(0, np.uint8), np.zeros(0, np.intp)
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 @dataclass
@@ -117,22 +127,29 @@ def label_words(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarr
     language, that language is optimal throughout and the search is skipped: a path
     with ``n`` switches has at most ``n`` + 1 such runs, which is 2 ``n`` or fewer."""
     best = int(scores.sum(0).argmax())
-    gains = np.cumsum(scores - scores[:, [best]], axis=0, dtype=np.float64)
-    lowest = np.minimum(np.minimum.accumulate(gains, axis=0), 0)
-    if (gains - lowest).max(initial=0) <= penalty / 2:
+    pieces = [scores[i : i + PIECE] for i in range(0, len(scores), PIECE)]
+    gained, lowest, most = np.zeros(scores.shape[1]), np.zeros(scores.shape[1]), 0.0
+    for piece in pieces:
+        gains = gained + np.cumsum(piece - piece[:, [best]], axis=0, dtype=np.float64)
+        lows = np.minimum(np.minimum.accumulate(gains, axis=0), lowest)
+        gained, lowest, most = gains[-1], lows[-1], max(most, (gains - lows).max())
+    if most <= penalty / 2:
         return np.full(len(scores), best)
-    rows = scores.tolist()
-    total, before = rows[0], []
-    for row in rows[1:]:
-        top = max(total)
-        before.append((total, top))
-        least = top - penalty
-        total = [(t if t >= least else least) + s for t, s in zip(total, row)]
+    total, before = [0.0] * scores.shape[1], []
+    for piece in pieces:
+        totals = []
+        for row in piece.tolist():
+            totals.append(total)
+            least = max(total) - penalty
+            total = [(t if t >= least else least) + s for t, s in zip(total, row)]
+        before.append(np.array(totals))
     labels = [total.index(max(total))]
-    for earlier, top in reversed(before):
-        stay = earlier[labels[-1]] >= top - penalty
-        labels.append(labels[-1] if stay else earlier.index(top))
-    return np.array(labels[::-1])
+    for piece in reversed(before):
+        for earlier in reversed(piece.tolist()):
+            top = max(earlier)
+            labels.append(labels[-1] if earlier[labels[-1]] >= top - penalty else earlier.index(top))
+    # The last step leads to before the first word.
+    return np.array(labels[-2::-1])
 
 
 @dataclass
@@ -155,11 +172,14 @@ def labelled_words(text: str, model: LanguageModel, scripts: np.ndarray) -> Labe
     if not len(buckets):
         return None
     candidates = model.written[used[starts]]
-    scores = np.add.reduceat(model.weights[buckets], starts, axis=0)
+    scores = np.zeros((len(starts), len(model.languages)))
+    for a in range(0, len(buckets), PIECE):
+        first, last = np.searchsorted(starts, a, "right") - 1, np.searchsorted(starts, a + PIECE)
+        scores[first:last] += np.add.reduceat(model.weights[buckets[a : a + PIECE]], np.maximum(starts[first:last] - a, 0), axis=0)
     lengths = np.diff(starts, append=len(buckets))
     # A script that no language uses says nothing; otherwise other languages are out.
     foreign = ~candidates.any(1)
-    scores = np.where(candidates, scores, -50.0 * lengths[:, None])
+    np.copyto(scores, -50.0 * lengths[:, None], where=~candidates)
     scores[foreign] = 0.0
     return LabelledWords(starts, lengths, scores, label_words(scores), foreign)
 

@@ -60,6 +60,8 @@ SLOTS, SIZE_STEP = 1 << 20, 1.02
 
 _SEED = 20_240_229
 _U = np.uint64
+# Bytes of a text that are hashed at once.
+_PIECE = 1 << 16
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
@@ -73,31 +75,37 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class ShingleHasher:
     """64-bit hashes of a text's distinct word shingles.
 
-    A word's hash is a polynomial in its bytes, taken for all words of a text at
-    once as differences of a running sum."""
+    A word's hash is a polynomial in its bytes, taken for all words of a piece of the
+    text at once as differences of a running sum. Where a word spans pieces, its parts add up."""
 
     def __init__(self, words: int):
         random = np.random.default_rng(_SEED)
         self.words, self.values = words, random.integers(1, 1 << 63, 256, np.uint64)
         self.base = 0x9E3779B97F4A7C15
-        self.inverse = pow(self.base, -1, 1 << 64)
-        self._extend(1 << 16)
+        steps = [np.full(_PIECE, x, np.uint64) for x in (self.base, pow(self.base, -1, 1 << 64))]
+        self.powers, self.inverses = map(np.multiply.accumulate, steps)
 
-    def _extend(self, size: int) -> None:
-        ones = [np.full(size, x, np.uint64) for x in (self.base, self.inverse)]
-        self.powers, self.inverses = (np.multiply.accumulate(x) for x in ones)
-
-    def shingles(self, text: str | None) -> np.ndarray:
-        data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-        if len(data) > len(self.powers):
-            self._extend(2 * len(data))
+    def word_hashes(self, data: np.ndarray) -> np.ndarray:
         space = np.concatenate([[True], _SPACES[data], [True]])
         edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[::2], edges[1::2]
-        if not len(starts):
-            return np.zeros(0, np.uint64)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.values[data] * self.powers[: len(data)])])
-        hashes = mixed((sums[ends] - sums[starts]) * self.inverses[starts])
+        hashes = np.zeros(len(starts), np.uint64)
+        for at in range(0, len(data), _PIECE):
+            piece = data[at : at + _PIECE]
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.values[piece] * self.powers[: len(piece)])])
+            first, last = np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(piece))
+            if first < last:
+                low, high = np.maximum(starts[first:last] - at, 0), np.minimum(ends[first:last] - at, len(piece))
+                parts = (sums[high] - sums[low]) * self.inverses[low]
+                parts[:1] *= _U(pow(self.base, max(0, at - int(starts[first])), 1 << 64))
+                hashes[first:last] += parts
+        return mixed(hashes)
+
+    def shingles(self, text: str | None) -> np.ndarray:
+        data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+        hashes = self.word_hashes(data)
+        if not len(hashes):
+            return hashes
         size = min(self.words, len(hashes))
         shingle = np.zeros(len(hashes) - size + 1, np.uint64)
         for i in range(size):
