@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from trendscope.functions.json_fields import number_value
@@ -13,6 +15,7 @@ from trendscope.schemas import CATEGORIES, MATURITY_TIERS, SNAPSHOT_SCHEMA
 from trendscope.sources.listing_html import parse_cards
 from trendscope.sources.signals import read_signals
 from trendscope.sources.snapshot_table import write_snapshot_table
+from trendscope.streaming import snapshot_stream
 from trendscope.streaming.snapshot_stream import enrich_stream
 
 DAY = dt.date(2026, 1, 2)
@@ -43,7 +46,8 @@ def test_day_rebuilt_empty_loses_its_rows(spark, tmp_path):
     assert [r.entries for r in spark.read.parquet(f"{tmp_path}/days").collect()] == [0]
 
 
-def test_stream_takes_old_files_and_whole_days(spark, tmp_path):
+def land_split_day(spark, tmp_path):
+    """Land one day's files of two collectors; returns the arguments of a stream over them."""
     answers = []
     for n, collector in enumerate("ab"):
         folder = tmp_path / "landing" / collector
@@ -55,6 +59,30 @@ def test_stream_takes_old_files_and_whole_days(spark, tmp_path):
         answers.append((n, DAY, f"{collector}/x", dt.datetime(2026, 1, 3), json.dumps(answer), None))
     schema = "response_id long, scraped_date date, repo_name string, called_at timestamp, response string, error string"
     model = RecordedModel(spark.createDataFrame(answers, schema))
-    places = [str(tmp_path / n) for n in ("signals", "checkpoint", "staging")]
-    enrich_stream(spark, str(tmp_path / "landing"), model, *places, max_files_per_trigger=1)
-    assert {r.repo_name for r in read_signals(spark, places[0]).collect()} == {"a/x", "b/x"}
+    return [str(tmp_path / "landing"), model, *(str(tmp_path / n) for n in ("signals", "checkpoint", "staging"))]
+
+
+def test_stream_takes_old_files_and_whole_days(spark, tmp_path):
+    places = land_split_day(spark, tmp_path)
+    enrich_stream(spark, *places, max_files_per_trigger=1)
+    assert {r.repo_name for r in read_signals(spark, places[2]).collect()} == {"a/x", "b/x"}
+
+
+def test_stream_stopped_within_a_day_stores_it_whole_later(spark, tmp_path, monkeypatch):
+    places = land_split_day(spark, tmp_path)
+    staged, as_files = [], snapshot_stream._as_files
+
+    def stop_at_second(batch):
+        if staged:
+            raise RuntimeError("stopped for the test")
+        staged.append(batch)
+        return as_files(batch)
+
+    monkeypatch.setattr(snapshot_stream, "_as_files", stop_at_second)
+    with pytest.raises(StreamingQueryException):
+        enrich_stream(spark, *places, max_files_per_trigger=1)
+    assert len(staged) == 1 and read_signals(spark, places[2]).count() == 0
+    monkeypatch.undo()
+    for _ in range(2):
+        enrich_stream(spark, *places, max_files_per_trigger=1)
+        assert sorted(r.repo_name for r in read_signals(spark, places[2]).collect()) == ["a/x", "b/x"]
