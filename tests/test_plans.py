@@ -90,3 +90,10 @@ def test_top_k_plans_stay_bounded(spark, sf0001):
 def test_momentum_aggregates_before_the_shuffle(spark, sf0001):
     plan = plan_text(jobs.tool_momentum(spark, sf0001))
     assert "partial_sum" in plan
+
+
+def test_tool_pairs_are_counted_without_their_repos(spark, sf0001):
+    """Tasks add up pairs of tools, which are few, not the pairs of every repo."""
+    plan = plan_text(jobs.tool_pairs(spark, sf0001))
+    keys = [line.split("keys=[", 1)[1].split("]")[0] for line in plan.splitlines() if "keys=[" in line]
+    assert keys and not any("repo_name" in k and "pair" in k for k in keys)

@@ -76,19 +76,23 @@ def tool_pairs(signals: DataFrame, as_of, window: int = 90) -> DataFrame:
     """Tools that repos use together, and how much their sets of repos overlap.
 
     A repo pairs two tools if one of its rows names both; ``either`` counts the repos
-    that name at least one of them in any row. A repo names few tools, so its pairs
-    are few, however many rows it has.
+    that name at least one of them in any row. Each repo's rows are brought together
+    before its pairs are formed, so tasks count pairs of tools, of which there are few,
+    and never hold a repo's own pairs besides those of one repo.
     """
     rows = trailing_window(signals, as_of, window).select(
         "repo_name", F.array_sort(F.array_distinct(F.array_compact("tools"))).alias("tools")
     )
-    together = rows.distinct().select("repo_name", F.explode(_pairs(F.col("tools"))).alias("pair"), F.lit(True).alias("paired"))
-    named = rows.select("repo_name", F.explode("tools").alias("tool")).distinct()
-    by_repo = named.groupBy("repo_name").agg(F.array_sort(F.collect_list("tool")).alias("tools"))
-    known = by_repo.select("repo_name", F.explode(_pairs(F.col("tools"))).alias("pair"), F.lit(False).alias("paired"))
-    repos = together.unionAll(known).groupBy("repo_name", "pair").agg(F.max("paired").alias("paired"))
-    counts = repos.groupBy("pair").agg(F.count_if("paired").alias("repos"), F.count(F.lit(1)).alias("both")).where("repos > 0")
-    users = named.groupBy("tool").agg(F.count(F.lit(1)).alias("n"))
+    repos = rows.groupBy("repo_name").agg(F.collect_set("tools").alias("rows"))
+    named = F.array_sort(F.array_distinct(F.flatten("rows")))
+    repos = repos.select(named.alias("named"), F.array_distinct(F.flatten(F.transform("rows", _pairs))).alias("paired"))
+
+    def marked(pairs, paired: bool):
+        return F.transform(pairs, lambda pair: F.struct(pair.alias("pair"), F.lit(paired).alias("paired")))
+
+    found = repos.select(F.explode(F.concat(marked(F.col("paired"), True), marked(_pairs(F.col("named")), False))).alias("found"))
+    counts = found.groupBy("found.pair").agg(F.count_if("found.paired").alias("repos"), F.count_if(~F.col("found.paired")).alias("both")).where("repos > 0")
+    users = repos.select(F.explode("named").alias("tool")).groupBy("tool").agg(F.count(F.lit(1)).alias("n"))
     a, b = (users.select(F.col("tool").alias(f"tool_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     joined = counts.select("pair.*", "repos", "both").join(a, "tool_a").join(b, "tool_b")
     either = F.col("n_a") + F.col("n_b") - F.col("both")
