@@ -106,10 +106,10 @@ def tool_stacks(pairs: DataFrame) -> DataFrame:
     lowest name), and chains of links make a stack. Overlaps never fall along a chain, so
     every chain ends in two tools that are each other's companions. All tools find that end
     at once by following their links twice as far in each round."""
-    ends = (("tool_a", "tool_b"), ("tool_b", "tool_a"))
-    both = [pairs.select(F.col(x).alias("tool"), F.col(y).alias("companion"), "overlap") for x, y in ends]
+    ends = [F.struct(F.col(x).alias("tool"), F.col(y).alias("companion")) for x, y in (("tool_a", "tool_b"), ("tool_b", "tool_a"))]
+    both = pairs.select(F.explode(F.array(*ends)).alias("link"), "overlap").select("link.*", "overlap")
     best = F.min(F.struct((-F.col("overlap")).alias("less"), F.col("companion").alias("name")))
-    linked = stage(both[0].unionAll(both[1]).groupBy("tool").agg(best.alias("best"))).select(
+    linked = stage(both.groupBy("tool").agg(best.alias("best"))).select(
         "tool", F.col("best.name").alias("companion"), (-F.col("best.less")).alias("overlap")
     )
     back = linked.select(F.col("tool").alias("companion"), F.col("companion").alias("back"))
