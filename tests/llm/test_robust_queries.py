@@ -48,6 +48,20 @@ def test_scores_do_not_depend_on_how_documents_are_stored(spark):
     assert (models[0].weights == models[1].weights).all()
 
 
+def test_every_labelled_document_is_compared(spark):
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000 > 0).alias("good"), F.array(F.col("id").cast("double")).alias("x"))
+    groups = quality.comparison_groups(rows, 5000, 4995).collect()
+    assert sorted(x for g in groups for (x,) in g.good) == [i for i in range(5000) if i % 1000]
+    assert len(groups) == 5 and all(g.bad == [[1000.0 * i] for i in range(5)] for g in groups)
+
+
+def test_scores_reach_the_threshold_as_often_as_the_labels_of_all_documents(spark):
+    docs = spark.range(13_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 100 + 1).cast("int")).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 100 >= 20).cast("int").alias("quality"))
+    model = quality.train(docs, labels)
+    assert docs.where(quality.quality_score(F.col("text"), model) >= quality.THRESHOLD).count() == 13_000 * 80 // 100
+
+
 def test_spans_of_mixed_language_text(spark):
     english, german = "the weather is nice and the people are happy with this", "das Wetter ist schön und die Leute sind damit sehr glücklich"
     table = spark.createDataFrame([(english * 20, "en"), (german * 20, "de")], "text string, lang string")
